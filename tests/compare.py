@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+import tempfile
 
 import duckdb
 import pandas as pd
@@ -71,8 +72,38 @@ def _close(a, b, rel=1e-6, abs_=1e-6):
     return a == b
 
 
+def _float_free(spark_df) -> bool:
+    return not any(t in ("double", "float") for _, t in spark_df.dtypes)
+
+
+def assert_same_in_duckdb(spark_df, sql: str, folder: str) -> int:
+    """Exact multiset comparison inside DuckDB, for large results without float columns."""
+    out = tempfile.mkdtemp(prefix="tidemark-compare-")
+    spark_df.write.mode("overwrite").parquet(os.path.join(out, "got"))
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for f in sorted(os.listdir(folder)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
+    con.execute(f"CREATE TEMP TABLE want AS {sql}")
+    con.execute(f"CREATE TEMP TABLE got AS SELECT * FROM read_parquet('{out}/got/*.parquet')")
+    got_cols = [r[0] for r in con.execute("DESCRIBE got").fetchall()]
+    want_cols = [r[0] for r in con.execute("DESCRIBE want").fetchall()]
+    assert got_cols == want_cols, (got_cols, want_cols)
+    cols = ", ".join(f'"{c}"' for c in got_cols)
+    n_got = con.execute("SELECT count(*) FROM got").fetchone()[0]
+    n_want = con.execute("SELECT count(*) FROM want").fetchone()[0]
+    assert n_got == n_want, f"row count {n_got} != {n_want}"
+    extra = con.execute(f"SELECT count(*) FROM (SELECT {cols} FROM got EXCEPT ALL SELECT {cols} FROM want)").fetchone()[0]
+    missing = con.execute(f"SELECT count(*) FROM (SELECT {cols} FROM want EXCEPT ALL SELECT {cols} FROM got)").fetchone()[0]
+    assert extra == 0 and missing == 0, f"{extra} unexpected and {missing} missing rows"
+    return n_got
+
+
 def assert_same(spark_df, sql: str, folder: str, key: list[str] | None = None, rel: float = 1e-6) -> int:
     """Assert that a Spark DataFrame and a DuckDB statement hold the same rows."""
+    if key is None and _float_free(spark_df) and spark_df.count() > 100_000:
+        return assert_same_in_duckdb(spark_df, sql, folder)
     got = spark_df.toPandas()
     want = duck(sql, folder)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
