@@ -3,11 +3,15 @@
 from tidemark.sources.sinks import (
     checkpoint_root,
     cut_lineage,
+    exists,
     latest_per_key,
     materialize,
     output_path,
     output_root,
+    read_written,
     replace_partitions,
+    stage,
+    staging_path,
     upsert,
 )
 from tidemark.sources.tables import SCHEMAS, read_source, read_table, table_path
@@ -16,12 +20,16 @@ __all__ = [
     "SCHEMAS",
     "checkpoint_root",
     "cut_lineage",
+    "exists",
     "latest_per_key",
     "materialize",
     "output_path",
     "output_root",
     "read_source",
     "read_table",
+    "read_written",
+    "stage",
+    "staging_path",
     "replace_partitions",
     "table_path",
     "upsert",

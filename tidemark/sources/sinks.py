@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def output_root(spark: SparkSession) -> str:
@@ -41,13 +42,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a table written earlier (possibly with no rows)."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.schema("_probe int").parquet(path).limit(0).collect()
         return True
     except AnalysisException:
         return False
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read back a table this library wrote, with its known schema (so an empty table reads as empty)."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def materialize(df: DataFrame, target: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Replace or append to a Parquet table at ``target``."""
     writer = df.write.mode(mode)
@@ -88,16 +95,28 @@ def upsert(
     with its latest row and nothing committed earlier is lost.
     """
     spark = updates.sparkSession
-    staging = target.rstrip("/") + "__staging"
+    staging = staging_path(target)
+    schema = updates.schema
+    stage(updates, target, keys, latest, partition_col)
+    replace_partitions(read_written(spark, staging, schema).select(*updates.columns), target, [partition_col])
+
+
+def staging_path(target: str) -> str:
+    return target.rstrip("/") + "__staging"
+
+
+def stage(updates: DataFrame, target: str, keys: list[str], latest: str, partition_col: str) -> None:
+    """First half of :func:`upsert`: write the merged partitions to the staging table."""
+    spark = updates.sparkSession
+    staging = staging_path(target)
+    schema = updates.schema
     upd = latest_per_key(updates, keys, latest)
-    parts = [upd]
+    incoming = upd
     if exists(spark, staging):
-        parts.append(spark.read.parquet(staging).select(*updates.columns))
-    incoming = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        incoming = incoming.unionByName(read_written(spark, staging, schema).select(*updates.columns))
     if exists(spark, target):
         affected = incoming.select(partition_col).distinct()
-        current = spark.read.parquet(target).join(affected, partition_col, "left_semi").select(*updates.columns)
+        current = read_written(spark, target, schema).join(affected, partition_col, "left_semi").select(*updates.columns)
         incoming = incoming.unionByName(current)
     merged = cut_lineage(latest_per_key(incoming, keys, latest))
     materialize(merged, staging, "overwrite", [partition_col])
-    replace_partitions(spark.read.parquet(staging).select(*updates.columns), target, [partition_col])
