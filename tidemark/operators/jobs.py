@@ -39,10 +39,15 @@ def _decoded(history: DataFrame) -> DataFrame:
 
 
 def distinct_runs(history: DataFrame, columns: list[str], steps: str = "job") -> DataFrame:
-    """History rows of job outcomes (``steps="job"``, step 0) or step attempts (``"step"``), once per run key."""
+    """History rows of job outcomes (``steps="job"``, step 0) or step attempts (``"step"``), once per run key.
+
+    Rows sharing a run key are copies from overlapping pulls, so a distinct
+    over the selected columns collapses them with a hash aggregation whose
+    keys no branch can prune (one shared shuffle per plan).
+    """
     cond = F.col("step_id") == 0 if steps == "job" else F.col("step_id") > 0
     cols = list(dict.fromkeys([*RUN_KEY, *columns]))
-    return history.where(cond).select(*cols).dropDuplicates(RUN_KEY)
+    return history.where(cond).select(*cols).distinct()
 
 
 def job_runs(history: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def calendar_prior_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def business_day_assignment(spark: SparkSession, tables_dir: str, std_offset: int = -6) -> DataFrame:
     """Each sales line's load instant placed in its home-zone business day."""
-    lines = read_table(spark, tables_dir, "invoice_lines").select("line_id", "loaded_at").dropDuplicates(["line_id"])
+    lines = read_table(spark, tables_dir, "invoice_lines").select("line_id", "loaded_at").distinct()
     return C.assign_business_day(lines, "loaded_at", std_offset).select(
         "line_id", "loaded_at", "business_date", "utc_day_start", "utc_day_end"
     )

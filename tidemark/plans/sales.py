@@ -22,9 +22,15 @@ BY = ["currency"]
 
 
 def sales_lines(spark: SparkSession, tables_dir: str, date_col: str = "order_date") -> DataFrame:
-    """Invoice lines, one row per line_id, with the columns period measures need."""
+    """Invoice lines, one row per line_id, with the columns period measures need.
+
+    Rows sharing a line_id are exact copies, so a distinct over the selected
+    columns collapses them.  Unlike a keyed dedup, its grouping columns
+    cannot be pruned, so every branch of a plan (spine, bounds, totals)
+    shares one scan and one shuffle of the fact.
+    """
     lines = read_table(spark, tables_dir, "invoice_lines").select("line_id", "currency", date_col, "amount")
-    return lines.dropDuplicates(["line_id"])
+    return lines.distinct()
 
 
 def sales_days(spark: SparkSession, tables_dir: str, date_col: str = "order_date") -> DataFrame:
