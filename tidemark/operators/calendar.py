@@ -104,9 +104,10 @@ def calendar_weeks(day_df: DataFrame) -> DataFrame:
     )
 
 
-def calendar_relative_flags(day_df: DataFrame, as_of: dt.date) -> DataFrame:
-    """Today, this year, this month and future flags against an explicit as-of date."""
-    d, a = F.col("date"), F.lit(as_of).cast("date")
+def calendar_relative_flags(day_df: DataFrame, as_of: dt.date | Column) -> DataFrame:
+    """Today, this year, this month and future flags against an explicit as-of date (a date or a scalar Column)."""
+    d = F.col("date")
+    a = (as_of if isinstance(as_of, Column) else F.lit(as_of)).cast("date")
     return day_df.select(
         "date",
         (d == a).alias("is_today"),

@@ -1,4 +1,4 @@
 WITH b AS (SELECT min(order_date) AS lo, max(order_date) AS hi FROM invoice_lines),
-days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date, lo FROM b)
-SELECT date, date = DATE '2024-06-15' AS is_today, year(date) = 2024 AS is_current_year, year(date) = 2024 AND month(date) = 6 AS is_current_month,
-  date > DATE '2024-06-15' AS is_future FROM days
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date, hi AS as_of FROM b)
+SELECT date, date = as_of AS is_today, year(date) = year(as_of) AS is_current_year,
+  year(date) = year(as_of) AND month(date) = month(as_of) AS is_current_month, date > as_of AS is_future FROM days

@@ -40,9 +40,13 @@ def calendar_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.calendar_weeks(_order_span_days(spark, tables_dir))
 
 
-def calendar_relative_flags(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 6, 15)) -> DataFrame:
-    """Today / this year / this month / future flags for the order span against ``as_of``."""
-    return C.calendar_relative_flags(_order_span_days(spark, tables_dir), as_of)
+def calendar_relative_flags(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Today / this year / this month / future flags for the order span against ``as_of``.
+
+    ``as_of`` defaults to the latest order date, so the run never reads the clock.
+    """
+    when = F.lit(as_of) if as_of is not None else _order_dates(spark, tables_dir).agg(F.max("order_date")).scalar()
+    return C.calendar_relative_flags(_order_span_days(spark, tables_dir), when)
 
 
 DEFAULT_CULTURES = ["en-US", "de-DE", "fr-FR", "es-ES"]
