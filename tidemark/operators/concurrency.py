@@ -45,16 +45,24 @@ def day_segments(intervals: DataFrame) -> DataFrame:
 
 
 def level_intervals(segments: DataFrame) -> DataFrame:
-    """Maximal intervals ``[a, b]`` of constant concurrency ``running > 0`` per (server, date)."""
-    events = segments.select("server_name", "date", F.col("a").alias("t"), F.lit(1).alias("delta")).unionByName(
-        segments.select("server_name", "date", (F.col("b") + 1).alias("t"), F.lit(-1).alias("delta"))
-    )
-    points = events.groupBy("server_name", "date", "t").agg(F.sum("delta").alias("delta"))
+    """Maximal intervals ``[a, b]`` of constant concurrency ``running > 0`` per (server, date).
+
+    Each segment emits its +1 and -1 events from one row, and a running sum
+    over the events of a (server, day) in time order gives the concurrency
+    from each event to the next.  Events at the same second need no
+    pre-aggregation: all but the last of them open an empty interval, which
+    is dropped, so the whole sweep costs one shuffle on (server, day).
+    """
+    ev = F.explode(F.array(
+        F.struct(F.col("a").alias("t"), F.lit(1).alias("delta")),
+        F.struct((F.col("b") + 1).alias("t"), F.lit(-1).alias("delta")),
+    ))
+    events = segments.select("server_name", "date", ev.alias("e")).select("server_name", "date", "e.t", "e.delta")
     w = Window.partitionBy("server_name", "date").orderBy("t")
-    levels = points.withColumn("running", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+    levels = events.withColumn("running", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
         "next_t", F.lead("t").over(w)
     )
-    return levels.where((F.col("running") > 0) & F.col("next_t").isNotNull()).select(
+    return levels.where((F.col("running") > 0) & (F.col("next_t") > F.col("t"))).select(
         "server_name", "date", F.col("t").alias("a"), (F.col("next_t") - 1).alias("b"), F.col("running").cast("long")
     )
 

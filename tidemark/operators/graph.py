@@ -34,12 +34,11 @@ def graph_nodes(objects: DataFrame, kinds: Sequence[str] = NODE_KINDS) -> DataFr
 
 
 def constraints(fk_columns: DataFrame) -> DataFrame:
-    """One row per foreign key with its name and both tables."""
-    return fk_columns.groupBy("constraint_object_id").agg(
-        F.first("constraint_name").alias("constraint_name"),
-        F.first("referenced_object_id").alias("src"),
-        F.first("parent_object_id").alias("dst"),
-    )
+    """One row per foreign key with its name and both tables (repeated on each of its column rows)."""
+    return fk_columns.select(
+        "constraint_object_id", "constraint_name",
+        F.col("referenced_object_id").alias("src"), F.col("parent_object_id").alias("dst"),
+    ).distinct()
 
 
 def graph_edges(nodes: DataFrame, fk_columns: DataFrame) -> DataFrame:
