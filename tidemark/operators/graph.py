@@ -5,8 +5,9 @@ referencing table**, one per foreign key, parallel edges kept.  Fixed
 patterns (an edge, a two-edge path, an edge meeting a report use) are
 equi-joins on node ids.  Variable-length walks are a frontier loop: one
 join per level, with the frontier kept as (seed, node, walk count) so that
-walks sharing a prefix are carried once, and a lineage cut every few levels
-so the plan stays small however deep the walk goes.
+walks sharing a prefix are carried once, and each level materialised in the
+checkpoint folder so no level is computed twice and the plan stays small
+however deep the walk goes.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from tidemark.sources import cut_lineage
 
 NODE_KINDS = ("U", "V")
-CHECKPOINT_EVERY = 4
 
 
 class WalkTooLong(RuntimeError):
@@ -129,6 +129,28 @@ def ancestors(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
     return known.select("object_id", "ancestor_id", F.col("min_depth").cast("int"))
 
 
+def has_cycle(edges: DataFrame, max_rounds: int) -> bool:
+    """True when the edges (self-references excluded) hold a cycle or a path longer than ``max_rounds``.
+
+    Kahn-style peeling on edges only: each round drops the edges leaving
+    nodes that no remaining edge enters.  A DAG empties after as many rounds
+    as its longest path; a cycle never empties, so the remaining edge set
+    stops shrinking.  Each round is one semi-join, with the lineage cut.
+    """
+    e = cut_lineage(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    left = e.count()
+    for _ in range(max_rounds + 1):
+        if left == 0:
+            return False
+        entered = e.select(F.col("dst").alias("src")).distinct()
+        e = cut_lineage(e.join(entered, "src", "left_semi"))
+        remaining = e.count()
+        if remaining == left:
+            return True
+        left = remaining
+    return left > 0
+
+
 def lineage(nodes: DataFrame, edges: DataFrame, max_depth: int = 500, seeds: DataFrame | None = None) -> DataFrame:
     """Walk the graph backwards from each seed: one row per seed, one per walk step.
 
@@ -138,13 +160,12 @@ def lineage(nodes: DataFrame, edges: DataFrame, max_depth: int = 500, seeds: Dat
     from a node to a node it references, once per parallel edge;
     self-references are skipped.  Raises :class:`WalkTooLong` if a walk could
     exceed ``max_depth`` edges, which a cycle always does (checked up front
-    through :func:`ancestors`, which terminates on cycles).
+    with :func:`has_cycle`, so a cyclic graph fails fast).
     """
     names = nodes.select(F.col("object_id").alias("id"), "name")
     e = edges.where(F.col("src") != F.col("dst"))
-    cyclic = ancestors(e).where(F.col("object_id") == F.col("ancestor_id"))
-    if not cyclic.isEmpty():
-        raise WalkTooLong("the dependency graph has a cycle, so some walk never ends")
+    if has_cycle(e, max_depth):
+        raise WalkTooLong(f"the dependency graph has a cycle or a path longer than {max_depth} edges")
     back = e.groupBy(F.col("dst").alias("id"), F.col("src").alias("next_id")).agg(F.count(F.lit(1)).alias("edges"))
     seed_ids = (seeds if seeds is not None else nodes).select(F.col("object_id").alias("seed_id"))
     frontier = cut_lineage(seed_ids.select("seed_id", F.col("seed_id").alias("id"), F.lit(1).cast("long").alias("walks")))
@@ -157,7 +178,7 @@ def lineage(nodes: DataFrame, edges: DataFrame, max_depth: int = 500, seeds: Dat
         steps = frontier.join(back, "id").select(
             "seed_id", F.col("next_id").alias("id"), F.col("id").alias("prev_id"), (F.col("walks") * F.col("edges")).alias("walks")
         )
-        steps = cut_lineage(steps) if depth % CHECKPOINT_EVERY == 0 else steps
+        steps = cut_lineage(steps)
         if steps.isEmpty():
             break
         depth += 1
