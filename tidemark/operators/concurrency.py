@@ -93,3 +93,31 @@ def concurrency_summary(runs: DataFrame) -> DataFrame:
         "server_name", "date", "hour", F.col("total").cast("long"), F.col("busy_seconds").cast("long"),
         (F.col("total") / F.col("busy_seconds")).alias("mean_running"), F.col("peak").cast("long"),
     )
+
+
+SHIFT_RANGES = [(3, 0, 7 * 3600), (1, 7 * 3600, 15 * 3600 + 30 * 60), (2, 15 * 3600 + 30 * 60, DAY)]
+
+
+def concurrency_by_shift(runs: DataFrame, ranges: list[tuple[int, int, int]] = SHIFT_RANGES) -> DataFrame:
+    """Per server, day and work shift: run-seconds, busy seconds, mean concurrency and peak.
+
+    ``ranges`` are (shift, first second, end second exclusive) of the day;
+    each constant-concurrency interval is clipped to every shift it touches.
+    """
+    lv = level_intervals(day_segments(run_intervals(runs)))
+    shifts = F.explode(F.array(*[
+        F.struct(F.lit(s).alias("shift"), F.lit(lo).alias("lo"), F.lit(hi - 1).alias("hi")) for s, lo, hi in ranges
+    ]))
+    parts = lv.select("*", shifts.alias("s")).select(
+        "server_name", "date", "running", F.col("s.shift").alias("shift"),
+        (F.least("b", "s.hi") - F.greatest("a", "s.lo") + 1).alias("len"),
+    ).where(F.col("len") > 0)
+    g = parts.groupBy("server_name", "date", "shift").agg(
+        F.sum(F.col("running") * F.col("len")).alias("total"),
+        F.sum("len").alias("busy_seconds"),
+        F.max("running").alias("peak"),
+    )
+    return g.select(
+        "server_name", "date", F.col("shift").cast("int"), F.col("total").cast("long"), F.col("busy_seconds").cast("long"),
+        (F.col("total") / F.col("busy_seconds")).alias("mean_running"), F.col("peak").cast("long"),
+    )

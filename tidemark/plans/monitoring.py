@@ -59,6 +59,11 @@ def concurrency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.concurrency_summary(_outcomes(spark, tables_dir))
 
 
+def concurrency_by_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run-seconds, mean concurrency over busy seconds and peak per server, day and work shift."""
+    return K.concurrency_by_shift(_outcomes(spark, tables_dir))
+
+
 def next_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.next_runs(_t(spark, tables_dir, "job_schedules"))
 
