@@ -6,15 +6,19 @@ Both jobs follow one pattern:
   in arrival order (``maxFilesPerTrigger`` bounds a micro-batch);
 * drop repeated rows by key with ``dropDuplicatesWithinWatermark`` on the
   arrival timestamp - repeats come from overlapping pulls and carry the
-  same arrival time, so the dedup state only has to live for the delay;
+  same arrival time, so the dedup state only has to live for the delay.
+  Files are expected roughly in arrival order: Spark's watermark treats a
+  row whose arrival time is more than ``delay`` behind the newest one seen
+  as too late, so ``delay`` must cover how far out of order files can land;
 * in ``foreachBatch``, aggregate the micro-batch to partial counts and
   write them as the batch's own partition of a delta table, replacing that
   partition if the batch is replayed after a failure.
 
-The result table is the sum of the deltas per key.  Late rows simply add to
-their (old) key in a later batch, so no aggregation state is kept and no
-row is ever dropped for being late; progress lives in the checkpoint
-folder, so a restarted query resumes after the last committed batch.
+The result table is the sum of the deltas per key.  Rows collected days
+after their run simply add to their (old) key in a later batch, so no
+aggregation state is kept and the age of a run never drops a row; progress
+lives in the checkpoint folder, so a restarted query resumes after the last
+committed batch.
 """
 
 from __future__ import annotations
@@ -80,7 +84,7 @@ def start_history_failures(
     source_dir: str,
     target: str,
     checkpoint: str,
-    delay: str = "1 day",
+    delay: str = "2 days",
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -119,7 +123,7 @@ def start_invoice_daily_totals(
     source_dir: str,
     target: str,
     checkpoint: str,
-    delay: str = "1 day",
+    delay: str = "2 days",
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
