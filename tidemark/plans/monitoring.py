@@ -59,6 +59,12 @@ def concurrency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.concurrency_summary(_outcomes(spark, tables_dir))
 
 
+def step_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Step executions active in each busy second of each day per server (retries count as executions)."""
+    steps = J.distinct_runs(_t(spark, tables_dir, "job_history"), ["run_date", "run_time", "run_duration"], "step")
+    return K.concurrency(steps)
+
+
 def concurrency_by_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run-seconds, mean concurrency over busy seconds and peak per server, day and work shift."""
     return K.concurrency_by_shift(_outcomes(spark, tables_dir))

@@ -239,9 +239,41 @@ def to_date_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return d.select("currency", "date", *cols)
 
 
+def _prior_same_day(days: DataFrame, months: int, name: str) -> DataFrame:
+    prior = days.select("currency", F.col("date").alias("_p"), F.col("amount").alias(name))
+    return days.withColumn("_p", D.same_day_months_back("date", months)).join(prior, ["currency", "_p"], "left")
+
+
 def _prior_month_same_day(days: DataFrame) -> DataFrame:
-    prior = days.select("currency", F.col("date").alias("_p"), F.col("amount").alias("pm"))
-    return days.withColumn("_p", D.same_day_months_back("date", 1)).join(prior, ["currency", "_p"], "left")
+    return _prior_same_day(days, 1, "pm")
+
+
+def prior_year_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales beside the same day number twelve months earlier (none for 29 February)."""
+    d = _prior_same_day(sales_days(spark, tables_dir), 12, "py")
+    return _amount(d).select(
+        "currency", "date", "amount", "py",
+        blank_minus("amount", "py").alias("yoy"),
+        blank_ratio(blank_minus("amount", "py"), "py").alias("yoy_pct"),
+    )
+
+
+def measure_by_ship_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales per currency dated by ship date; unshipped lines form one row per currency with no month."""
+    lines = read_table(spark, tables_dir, "invoice_lines").select("line_id", "currency", "ship_date", "amount").distinct()
+    shipped = TI.monthly(
+        TI.dense_days(
+            TI.daily_totals(lines.where(F.col("ship_date").isNotNull()), "ship_date", "amount", BY),
+            BY,
+            lines.agg(F.min("ship_date")).scalar(),
+            lines.agg(F.max("ship_date")).scalar(),
+        ),
+        BY,
+    ).select("currency", "month", "amount")
+    unshipped = lines.where(F.col("ship_date").isNull()).groupBy("currency").agg(
+        F.lit(None).cast("date").alias("month"), F.sum("amount").cast(TI.MONEY).alias("amount")
+    )
+    return shipped.unionByName(unshipped)
 
 
 def prior_month_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
