@@ -245,3 +245,22 @@ def test_step_packages_both_forms(spark):
     assert (got[2]["package"], got[2]["folder"], got[2]["package_name"], got[2]["server"]) == (
         "\\Pkg\\Maint\\Nightly", "\\Pkg\\Maint", "Nightly", "SQLN02")
     assert got[3]["package"] is None and got[3]["server"] is None
+
+
+def test_localized_names_follow_cldr_and_skip_unknown_cultures(spark):
+    days = C.days(C.bounds(spark, dt.date(2024, 3, 6), dt.date(2024, 3, 7)))
+    got = {r["culture"]: r for r in C.calendar_localized(days, ["de-DE", "fr-FR", "es-ES", "xx-XX"]).collect()}
+    assert set(got) == {"de-DE", "fr-FR", "es-ES"}
+    assert (got["de-DE"]["month_name"], got["de-DE"]["month_short"], got["de-DE"]["weekday_name"]) == ("März", "Mär", "Mittwoch")
+    assert (got["fr-FR"]["month_name"], got["fr-FR"]["weekday_short"]) == ("mars", "mer.")
+    assert (got["es-ES"]["weekday_name"], got["es-ES"]["month_short"]) == ("miércoles", "mar")
+
+
+def test_read_source_renames_and_casts(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.createDataFrame([(1, "20250701")], "Id int, RunDate string").write.parquet(path)
+    from tidemark.sources import read_source
+
+    df = read_source(spark, path, rename={"Id": "job_id", "RunDate": "run_date"}, types={"job_id": "string", "run_date": "int"})
+    assert df.dtypes == [("job_id", "string"), ("run_date", "int")]
+    assert df.first()["run_date"] == 20250701
