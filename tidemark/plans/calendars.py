@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import calendar as C
-from tidemark.sources import materialize, output_path, read_table
+from tidemark.sources import materialize, output_path, read_table, read_written
 
 
 def _order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,5 +91,6 @@ def calendar_table_frame(spark: SparkSession, tables_dir: str, std_offset: int =
 def calendar_table_build(spark: SparkSession, tables_dir: str, std_offset: int = -6) -> DataFrame:
     """Write the stored warehouse date dimension, replacing any earlier version, and return it."""
     target = output_path(spark, "dim_calendar")
-    materialize(calendar_table_frame(spark, tables_dir, std_offset), target, "overwrite")
-    return spark.read.parquet(target)
+    table = calendar_table_frame(spark, tables_dir, std_offset)
+    materialize(table, target, "overwrite")
+    return read_written(spark, target, table.schema)

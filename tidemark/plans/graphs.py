@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import catalog as CT
 from tidemark.operators import graph as G
-from tidemark.sources import materialize, output_path, read_table, replace_partitions
+from tidemark.sources import materialize, output_path, read_table, read_written, replace_partitions
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,6 +22,7 @@ def _graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def match_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dependency edge with schema and name of both end tables."""
     return G.match_edges(*_graph(spark, tables_dir))
 
 
@@ -46,10 +47,12 @@ def downstream_neighbors(spark: SparkSession, tables_dir: str, object_id: int |
 
 
 def reference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each table is referenced by foreign keys, for tables referenced at least once."""
     return G.reference_counts(*_graph(spark, tables_dir))
 
 
 def two_hop_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every two-edge dependency path a -> b -> c with both constraint names."""
     return G.two_hop_paths(*_graph(spark, tables_dir))
 
 
@@ -76,25 +79,30 @@ def _uses(spark: SparkSession, tables_dir: str, nodes: DataFrame) -> DataFrame:
 
 
 def report_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of a parent table and a report that touch the same child table."""
     nodes, edges = _graph(spark, tables_dir)
     return G.report_impact(edges, _uses(spark, tables_dir, nodes))
 
 
 def referenced_column_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Referenced column names per pair of referencing and referenced tables."""
     return CT.referenced_column_lists(_t(spark, tables_dir, "foreign_key_columns"), _t(spark, tables_dir, "catalog_columns"))
 
 
 def join_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The join condition text of every foreign key whose columns all resolve."""
     return CT.join_conditions(
         _t(spark, tables_dir, "foreign_key_columns"), _t(spark, tables_dir, "catalog_objects"), _t(spark, tables_dir, "catalog_columns")
     )
 
 
 def table_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User tables with dates, description, name suffix, bracketed name and row count."""
     return CT.table_inventory(_t(spark, tables_dir, "catalog_objects"))
 
 
 def column_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of user tables with formatted type, DDL fragment, flags, default and comment."""
     return CT.column_dictionary(_t(spark, tables_dir, "catalog_objects"), _t(spark, tables_dir, "catalog_columns"))
 
 
@@ -150,10 +158,11 @@ def dependency_graph_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = dependency_graph_frames(spark, tables_dir)
     for name, df in frames.items():
         materialize(df, output_path(spark, name), "overwrite")
-    return spark.read.parquet(output_path(spark, "graph_edges"))
+    return read_written(spark, output_path(spark, "graph_edges"), frames["graph_edges"].schema)
 
 
 def relationship_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each foreign key between user tables with both tables' names and sizes and its join condition."""
     return CT.relationship_report(
         _t(spark, tables_dir, "catalog_objects"), _t(spark, tables_dir, "foreign_key_columns"), _t(spark, tables_dir, "catalog_columns")
     )
@@ -164,8 +173,9 @@ def schema_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     materialize(table_inventory(spark, tables_dir), output_path(spark, "schema_tables"), "overwrite")
     materialize(column_dictionary(spark, tables_dir), output_path(spark, "schema_columns"), "overwrite")
     target = output_path(spark, "schema_relationships")
-    materialize(relationship_report(spark, tables_dir), target, "overwrite")
-    return spark.read.parquet(target)
+    report = relationship_report(spark, tables_dir)
+    materialize(report, target, "overwrite")
+    return read_written(spark, target, report.schema)
 
 
 def catalog_size_frame(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
@@ -186,6 +196,6 @@ def catalog_size_snapshot(spark: SparkSession, tables_dir: str, as_of: dt.dateti
     snap = snap.withColumn("snapshot_key", F.col("snapshot_date_key").cast("long") * 1000000 + F.col("snapshot_time_key"))
     target = output_path(spark, "catalog_size_history")
     replace_partitions(snap, target, ["snapshot_key"])
-    history = spark.read.parquet(target)
+    history = read_written(spark, target, snap.schema)
     latest = snap.select("snapshot_key").distinct()
     return history.join(latest, "snapshot_key", "left_semi").drop("snapshot_key")

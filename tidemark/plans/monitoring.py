@@ -10,7 +10,7 @@ from tidemark.operators import calendar as C
 from tidemark.operators import concurrency as K
 from tidemark.operators import jobs as J
 from tidemark.operators import statistics as ST
-from tidemark.sources import materialize, output_path, read_table
+from tidemark.sources import materialize, output_path, read_table, read_written
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -18,30 +18,37 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job runs (outcome rows, once per run) with start, end and duration decoded from the packed values."""
     return J.job_runs(_t(spark, tables_dir, "job_history"))
 
 
 def step_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Step executions joined to their step definitions, with start, end and duration decoded."""
     return J.step_runs(_t(spark, tables_dir, "job_history"), _t(spark, tables_dir, "job_steps"))
 
 
 def job_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per job and server: category, owner, rank by name and the decoded last run."""
     return J.job_overview(_t(spark, tables_dir, "agent_jobs"))
 
 
 def job_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs grouped into families by name prefix, report-server jobs in one family."""
     return J.job_families(_t(spark, tables_dir, "agent_jobs"))
 
 
 def classify_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class and type names of every job category in use."""
     return J.classify_categories(_t(spark, tables_dir, "agent_jobs"))
 
 
 def step_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job steps with a unique label, job rank, durations, retry settings and the last successful run."""
     return J.step_overview(_t(spark, tables_dir, "agent_jobs"), _t(spark, tables_dir, "job_steps"))
 
 
 def step_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Package path, folder, name and target server of SSIS job-step commands."""
     return J.step_packages(_t(spark, tables_dir, "job_steps"))
 
 
@@ -71,50 +78,62 @@ def concurrency_by_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def next_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each job-schedule link's next run as date key, date, time text and timestamp."""
     return J.next_runs(_t(spark, tables_dir, "job_schedules"))
 
 
 def describe_schedules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each schedule's recurrence in words."""
     return J.describe_schedules(_t(spark, tables_dir, "job_schedules"))
 
 
 def schedule_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each schedule's daily frequency text, start and end times and a unique label."""
     return J.schedule_times(_t(spark, tables_dir, "job_schedules"))
 
 
 def schedule_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs depending on each schedule, and distinct scheduled jobs per server."""
     return J.schedule_load(_t(spark, tables_dir, "job_schedules"))
 
 
 def alert_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts with last occurrence, last response and count reset decoded."""
     return J.alert_overview(_t(spark, tables_dir, "agent_alerts"))
 
 
 def alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts and occurrences per server and alert category, zero when none."""
     return J.alert_summary(_t(spark, tables_dir, "agent_alerts"))
 
 
 def job_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs per server and category with their summed last-run duration, raw and as text."""
     return J.job_summary(_t(spark, tables_dir, "agent_jobs"))
 
 
 def run_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run count and total, mean, shortest and longest duration per job, in seconds and as text."""
     return J.run_duration_stats(_t(spark, tables_dir, "job_history"))
 
 
 def run_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs and runs that did not succeed per job; NULL for jobs without runs."""
     return J.run_failures(_t(spark, tables_dir, "agent_jobs"), _t(spark, tables_dir, "job_history"))
 
 
 def run_duration_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run duration at the earliest and latest end time per job and the relative change."""
     return J.run_duration_trend(_t(spark, tables_dir, "job_history"))
 
 
 def step_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job: first, last and total step duration, distinct steps, executions and failed executions."""
     return J.step_stats(_t(spark, tables_dir, "job_history"))
 
 
 def job_monthly_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly runs, failures, failure rate, mean and longest duration and total time per job."""
     return J.job_monthly_scorecard(_t(spark, tables_dir, "job_history"), _t(spark, tables_dir, "agent_jobs"))
 
 
@@ -137,6 +156,7 @@ def time_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shift_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each job run's work shift by its start time of day."""
     return J.shift_assignment(_t(spark, tables_dir, "job_history"))
 
 
@@ -164,4 +184,4 @@ def monitoring_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         materialize(df, output_path(spark, name), "overwrite")
     target = output_path(spark, "monitoring_runs")
     materialize(runs, target, "overwrite")
-    return spark.read.parquet(target)
+    return read_written(spark, target, runs.schema)

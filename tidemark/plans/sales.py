@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import dates as D
 from tidemark.functions.blanks import blank_minus, blank_ratio
 from tidemark.operators import time_intelligence as TI
-from tidemark.sources import materialize, output_path, read_table
+from tidemark.sources import materialize, output_path, read_table, read_written
 
 BY = ["currency"]
 
@@ -331,5 +331,6 @@ def trailing_year_monthly_average(spark: SparkSession, tables_dir: str) -> DataF
 def sales_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the monthly report over the order-date calendar, write it as a table and return it."""
     target = output_path(spark, "sales_monthly_report")
-    materialize(sales_monthly_report_frame(spark, tables_dir), target, "overwrite")
-    return spark.read.parquet(target)
+    report = sales_monthly_report_frame(spark, tables_dir)
+    materialize(report, target, "overwrite")
+    return read_written(spark, target, report.schema)
