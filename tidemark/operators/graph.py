@@ -108,25 +108,30 @@ def ancestors(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
     x depends on y at depth 1 when an edge runs from y to x (self-references
     dropped).  Semi-naive iteration: each level extends only the pairs found
     at the previous level and keeps the ones not seen before, so a cycle
-    ends when it closes.
+    ends when it closes.  Each level is written once to the checkpoint
+    folder; the known pairs are the union of the level tables.
     """
-    e = edges.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("mid"), F.col("src").alias("ancestor_id")).distinct()
-    frontier = e.select(F.col("mid").alias("object_id"), "ancestor_id")
-    known = cut_lineage(frontier.withColumn("min_depth", F.lit(1)))
-    frontier = known.select("object_id", "ancestor_id")
+    e = cut_lineage(
+        edges.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("mid"), F.col("src").alias("ancestor_id")).distinct()
+    )
+    frontier = cut_lineage(e.select(F.col("mid").alias("object_id"), "ancestor_id"))
+    levels = [frontier.withColumn("min_depth", F.lit(1))]
     depth = 1
-    while True:
-        if max_depth is not None and depth >= max_depth:
-            break
+    while max_depth is None or depth < max_depth:
+        known = levels[0]
+        for lv in levels[1:]:
+            known = known.unionByName(lv)
         step = frontier.withColumnRenamed("ancestor_id", "mid").join(e, "mid").select("object_id", "ancestor_id").distinct()
-        new = step.join(known.select("object_id", "ancestor_id"), ["object_id", "ancestor_id"], "left_anti")
-        new = cut_lineage(new)
+        new = cut_lineage(step.join(known.select("object_id", "ancestor_id"), ["object_id", "ancestor_id"], "left_anti"))
         if new.isEmpty():
             break
         depth += 1
-        known = cut_lineage(known.unionByName(new.withColumn("min_depth", F.lit(depth))))
+        levels.append(new.withColumn("min_depth", F.lit(depth)))
         frontier = new
-    return known.select("object_id", "ancestor_id", F.col("min_depth").cast("int"))
+    out = levels[0]
+    for lv in levels[1:]:
+        out = out.unionByName(lv)
+    return out.select("object_id", "ancestor_id", F.col("min_depth").cast("int"))
 
 
 def has_cycle(edges: DataFrame, max_rounds: int) -> bool:
