@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tidemark.plans import ingest
-from tidemark.sources import SCHEMAS, read_written, stage
+from tidemark.sources import SCHEMAS, exists, read_written, stage
 
 
 def history_rows(spark, rows):
@@ -64,7 +64,7 @@ def test_reruns_and_overlaps_keep_one_latest_row_per_key(spark):
     got = load(spark, target)
     assert len(got) == 8
     assert got[("a", 5)]["run_status"] == 0 and got[("b", 1)]["run_status"] == 1
-    assert spark.read.schema("reason string").parquet(quarantine).count() == 0
+    assert not exists(spark, quarantine) or spark.read.schema("reason string").parquet(quarantine).count() == 0
 
 
 def test_resume_after_a_stop_between_staging_and_commit(spark):

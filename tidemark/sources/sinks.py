@@ -89,16 +89,18 @@ def upsert(
     """Merge ``updates`` into the partitioned table at ``target`` by key, latest row winning.
 
     Only partitions that receive rows are rewritten.  The merged partitions
-    are first written to a staging table next to the target and then swapped
-    in with a dynamic partition overwrite.  A rerun, or a resume after a stop
-    at any point, folds the staging table back in, so every key ends up once
-    with its latest row and nothing committed earlier is lost.
+    are first written to a staging table next to the target, swapped in with
+    a dynamic partition overwrite, and the staging table is then emptied.  A
+    load that stopped before that leaves staged rows behind; the next load
+    folds them back in, so every key ends up once with its latest row and
+    nothing committed earlier is lost.
     """
     spark = updates.sparkSession
     staging = staging_path(target)
     schema = updates.schema
     stage(updates, target, keys, latest, partition_col)
     replace_partitions(read_written(spark, staging, schema).select(*updates.columns), target, [partition_col])
+    materialize(spark.createDataFrame([], schema), staging, "overwrite", [partition_col])
 
 
 def staging_path(target: str) -> str:
@@ -112,11 +114,13 @@ def stage(updates: DataFrame, target: str, keys: list[str], latest: str, partiti
     schema = updates.schema
     upd = latest_per_key(updates, keys, latest)
     incoming = upd
-    if exists(spark, staging):
+    pending = exists(spark, staging) and not read_written(spark, staging, schema).isEmpty()
+    if pending:
         incoming = incoming.unionByName(read_written(spark, staging, schema).select(*updates.columns))
     if exists(spark, target):
         affected = incoming.select(partition_col).distinct()
         current = read_written(spark, target, schema).join(affected, partition_col, "left_semi").select(*updates.columns)
         incoming = incoming.unionByName(current)
-    merged = cut_lineage(latest_per_key(incoming, keys, latest))
-    materialize(merged, staging, "overwrite", [partition_col])
+    merged = latest_per_key(incoming, keys, latest)
+    # Staging is rewritten below; when it is also an input, cut the lineage first.
+    materialize(cut_lineage(merged) if pending else merged, staging, "overwrite", [partition_col])
