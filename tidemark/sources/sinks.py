@@ -98,6 +98,10 @@ def upsert(
     spark = updates.sparkSession
     staging = staging_path(target)
     schema = updates.schema
+    if not exists(spark, target) and not exists(spark, staging):
+        # First load: no committed rows can be lost by a stop, so the merge goes straight to the target.
+        replace_partitions(latest_per_key(updates, keys, latest), target, [partition_col])
+        return
     stage(updates, target, keys, latest, partition_col)
     replace_partitions(read_written(spark, staging, schema).select(*updates.columns), target, [partition_col])
     materialize(spark.createDataFrame([], schema), staging, "overwrite", [partition_col])
