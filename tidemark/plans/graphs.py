@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import catalog as CT
 from tidemark.operators import graph as G
-from tidemark.sources import materialize, output_path, read_table, read_written, replace_partitions
+from tidemark.sources import materialize_all, output_path, read_table, read_written, replace_partitions
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -156,8 +156,7 @@ def dependency_graph_frames(spark: SparkSession, tables_dir: str) -> dict[str, D
 def dependency_graph_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the graph's node and edge tables and flat exports; return the edge table."""
     frames = dependency_graph_frames(spark, tables_dir)
-    for name, df in frames.items():
-        materialize(df, output_path(spark, name), "overwrite")
+    materialize_all({output_path(spark, name): df for name, df in frames.items()})
     return read_written(spark, output_path(spark, "graph_edges"), frames["graph_edges"].schema)
 
 
@@ -170,11 +169,13 @@ def relationship_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the table inventory, column dictionary and relationship report; return the last."""
-    materialize(table_inventory(spark, tables_dir), output_path(spark, "schema_tables"), "overwrite")
-    materialize(column_dictionary(spark, tables_dir), output_path(spark, "schema_columns"), "overwrite")
     target = output_path(spark, "schema_relationships")
     report = relationship_report(spark, tables_dir)
-    materialize(report, target, "overwrite")
+    materialize_all({
+        output_path(spark, "schema_tables"): table_inventory(spark, tables_dir),
+        output_path(spark, "schema_columns"): column_dictionary(spark, tables_dir),
+        target: report,
+    })
     return read_written(spark, target, report.schema)
 
 

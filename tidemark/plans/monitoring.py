@@ -10,7 +10,7 @@ from tidemark.operators import calendar as C
 from tidemark.operators import concurrency as K
 from tidemark.operators import jobs as J
 from tidemark.operators import statistics as ST
-from tidemark.sources import materialize, output_path, read_table, read_written
+from tidemark.sources import materialize_all, output_path, read_table, read_written
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -180,8 +180,6 @@ def monitoring_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         "monitoring_calendar": C.calendar(C.fact_bounds(runs.select(packed_date("date_key").alias("d")), "d")),
         "monitoring_time_of_day": C.time_of_day(spark),
     }
-    for name, df in dims.items():
-        materialize(df, output_path(spark, name), "overwrite")
     target = output_path(spark, "monitoring_runs")
-    materialize(runs, target, "overwrite")
+    materialize_all({**{output_path(spark, name): df for name, df in dims.items()}, target: runs})
     return read_written(spark, target, runs.schema)

@@ -6,6 +6,7 @@ from tidemark.sources.sinks import (
     exists,
     latest_per_key,
     materialize,
+    materialize_all,
     output_path,
     output_root,
     read_written,
@@ -23,6 +24,7 @@ __all__ = [
     "exists",
     "latest_per_key",
     "materialize",
+    "materialize_all",
     "output_path",
     "output_root",
     "read_source",

@@ -9,6 +9,8 @@ another one wrote, and a lost executor never loses a committed table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,6 +65,17 @@ def materialize(df: DataFrame, target: str, mode: str = "overwrite", partition_b
     writer.parquet(target)
 
 
+def materialize_all(tables: dict[str, DataFrame], mode: str = "overwrite", parallel: int = 4) -> None:
+    """Write several independent tables (target -> frame), submitting the jobs concurrently.
+
+    Spark schedules jobs from different threads side by side, so small
+    writes overlap instead of queueing behind each other.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        for f in [pool.submit(materialize, df, target, mode) for target, df in tables.items()]:
+            f.result()
+
+
 def replace_partitions(df: DataFrame, target: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions that ``df`` holds rows for; keep the others."""
     (
