@@ -14,7 +14,8 @@ Both jobs follow one pattern:
   write them as the batch's own partition of a delta table, replacing that
   partition if the batch is replayed after a failure.
 
-The result table is the sum of the deltas per key.  Rows collected days
+The result is the sum of the deltas per key; :func:`compact` folds committed
+deltas into a base snapshot so that reads stay cheap as the stream ages.  Rows collected days
 after their run simply add to their (old) key in a later batch, so no
 aggregation state is kept and the age of a run never drops a row; progress
 lives in the checkpoint folder, so a restarted query resumes after the last
@@ -31,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.packed import packed_date
 from tidemark.operators.time_intelligence import MONEY
-from tidemark.sources import SCHEMAS, read_written
+from tidemark.sources import SCHEMAS, cut_lineage, exists, read_written
 
 
 def _delta_writer(target: str, aggregate: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
@@ -69,8 +70,44 @@ def _start(
     return writer.start()
 
 
+def _current(spark: SparkSession, target: str, schema: str, key: Sequence[str], sums: dict[str, str]) -> DataFrame:
+    """Sum of the newest base snapshot (if any) and every delta committed after it."""
+    deltas = read_written(spark, target, schema)
+    base_dir = target.rstrip("/") + "__base"
+    parts = [deltas]
+    if exists(spark, base_dir):
+        base = read_written(spark, base_dir, schema.replace("batch_id bigint", "upto bigint"))
+        upto = base.agg(F.max("upto")).first()[0]
+        if upto is not None:
+            parts = [deltas.where(F.col("batch_id") > upto).drop("batch_id"), base.where(F.col("upto") == upto).drop("upto")]
+    rows = parts[0].drop("batch_id") if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy(*key).agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
+
+
+def compact(spark: SparkSession, target: str, schema: str, key: Sequence[str], sums: dict[str, str]) -> None:
+    """Fold every committed delta into a new base snapshot stamped with the last batch it holds.
+
+    Readers then read one base plus the deltas committed after it, so the
+    cost of reading the counts stops growing with the age of the stream.
+    Run it between micro-batches or from a separate job; a rerun only
+    rewrites the same snapshot.
+    """
+    upto = read_written(spark, target, schema).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return
+    current = _current(spark, target, schema, key, sums).withColumn("upto", F.lit(upto).cast("long"))
+    (
+        cut_lineage(current)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("upto")
+        .parquet(target.rstrip("/") + "__base")
+    )
+
+
 RUN_COUNT_KEY = ["server_name", "job_id", "run_day", "hour"]
 RUN_COUNT_SCHEMA = "server_name string, job_id string, run_day date, hour int, runs bigint, failures bigint, batch_id bigint"
+RUN_COUNT_SUMS = {"runs": "long", "failures": "long"}
 
 
 def _run_counts(batch: DataFrame) -> DataFrame:
@@ -104,14 +141,17 @@ def start_history_failures(
 
 def history_failure_counts(spark: SparkSession, target: str) -> DataFrame:
     """Current hourly run and failure counts: the sum of all committed deltas."""
-    deltas = read_written(spark, target, RUN_COUNT_SCHEMA)
-    return deltas.groupBy(*RUN_COUNT_KEY).agg(
-        F.sum("runs").cast("long").alias("runs"), F.sum("failures").cast("long").alias("failures")
-    )
+    return _current(spark, target, RUN_COUNT_SCHEMA, RUN_COUNT_KEY, RUN_COUNT_SUMS)
+
+
+def compact_history_failures(spark: SparkSession, target: str) -> None:
+    """Fold the committed hourly deltas into a base snapshot."""
+    compact(spark, target, RUN_COUNT_SCHEMA, RUN_COUNT_KEY, RUN_COUNT_SUMS)
 
 
 DAILY_KEY = ["currency", "order_date"]
 DAILY_SCHEMA = "currency string, order_date date, amount decimal(28,2), lines bigint, batch_id bigint"
+DAILY_SUMS = {"amount": MONEY, "lines": "long"}
 
 
 def _daily_totals(batch: DataFrame) -> DataFrame:
@@ -140,5 +180,9 @@ def start_invoice_daily_totals(
 
 def invoice_daily_totals(spark: SparkSession, target: str) -> DataFrame:
     """Current daily totals per currency: the sum of all committed deltas."""
-    deltas = read_written(spark, target, DAILY_SCHEMA)
-    return deltas.groupBy(*DAILY_KEY).agg(F.sum("amount").cast(MONEY).alias("amount"), F.sum("lines").cast("long").alias("lines"))
+    return _current(spark, target, DAILY_SCHEMA, DAILY_KEY, DAILY_SUMS)
+
+
+def compact_invoice_daily_totals(spark: SparkSession, target: str) -> None:
+    """Fold the committed daily deltas into a base snapshot."""
+    compact(spark, target, DAILY_SCHEMA, DAILY_KEY, DAILY_SUMS)
