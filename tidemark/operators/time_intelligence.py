@@ -46,6 +46,17 @@ def daily_totals(
     return f.groupBy(*by, F.col(date_col).alias("date")).agg(F.sum(v).alias(name), F.count(F.lit(1)).alias("lines"))
 
 
+def span(df: DataFrame, date_col: str) -> tuple[Column, Column]:
+    """The first and last date of ``df`` as literal Columns (NULL for an empty frame).
+
+    One two-value aggregate runs once, up front.  Used as literals, the bounds
+    do not repeat a scalar subquery (and its scan) in every branch of a plan
+    that references the spine several times.
+    """
+    lo, hi = df.agg(F.min(date_col), F.max(date_col)).first()
+    return F.lit(lo).cast("date"), F.lit(hi).cast("date")
+
+
 def dense_days(daily: DataFrame, by: Sequence[str], first: Column, last: Column, name: str = "amount") -> DataFrame:
     """Every group of ``daily`` on every day from ``first`` to ``last`` (scalar columns).
 
@@ -97,14 +108,16 @@ def with_running(dense: DataFrame, by: Sequence[str], value: str = "amount") ->
     )
 
 
-def _lookup(running: DataFrame, by: Sequence[str], at: Column, tag: str, cols: Sequence[str]) -> DataFrame:
-    """Join each row to the running values of its group at date ``at`` (0 before the range)."""
-    probe = running.select(*by, "date", at.alias(f"_at_{tag}"))
-    right = running.select(*by, F.col("date").alias(f"_at_{tag}"), *[F.col(c).alias(f"{c}_{tag}") for c in cols])
-    joined = probe.join(right, [*by, f"_at_{tag}"], "left")
-    return joined.select(
-        *by, "date", *[F.coalesce(F.col(f"{c}_{tag}"), F.lit(0)).alias(f"{c}_{tag}") for c in cols]
-    )
+def _attach(out: DataFrame, running: DataFrame, by: Sequence[str], at: Column, tag: str, cols: Sequence[str]) -> DataFrame:
+    """Add the running values of each row's group at date ``at`` as ``<col>_<tag>`` (0 before the range).
+
+    The lookup joins straight onto ``out``; its build side is the small
+    running table (groups x days), which adaptive execution broadcasts.
+    """
+    key = f"_at_{tag}"
+    right = running.select(*by, F.col("date").alias(key), *[F.col(c).alias(f"{c}_{tag}") for c in cols])
+    joined = out.withColumn(key, at).join(right, [*by, key], "left").drop(key)
+    return joined.withColumns({f"{c}_{tag}": F.coalesce(F.col(f"{c}_{tag}"), F.lit(0)) for c in cols})
 
 
 def range_sums(
@@ -128,11 +141,9 @@ def range_sums(
         if end is None:
             out = out.withColumns({f"{c}_{name}_e": F.col(c) for c in cols})
         else:
-            e = _lookup(running, by, end, f"{name}_e", cols)
-            out = out.join(e, [*by, "date"], "left")
+            out = _attach(out, running, by, end, f"{name}_e", cols)
         if start is not None:
-            s = _lookup(running, by, F.date_sub(start, 1), f"{name}_s", cols)
-            out = out.join(s, [*by, "date"], "left")
+            out = _attach(out, running, by, F.date_sub(start, 1), f"{name}_s", cols)
             val = F.col(f"cum_value_{name}_e") - F.col(f"cum_value_{name}_s")
             n = F.col(f"cum_lines_{name}_e") - F.col(f"cum_lines_{name}_s")
         else:
@@ -155,8 +166,7 @@ def active_months(dense: DataFrame, by: Sequence[str], start: Column, name: str
     running = dense.withColumns(
         {c: F.sum(F.when(F.month("date") == m, has).otherwise(0)).over(w) for m, c in zip(range(1, 13), cols)}
     )
-    s = _lookup(running, by, F.date_sub(start, 1), "s", cols)
-    out = running.join(s, [*by, "date"], "left")
+    out = _attach(running, running, by, F.date_sub(start, 1), "s", cols)
     count = sum(((F.col(c) - F.col(f"{c}_s")) > 0).cast("int") for c in cols)
     return out.withColumn(name, count.cast("int")).select(*dense.columns, name)
 

@@ -32,8 +32,8 @@ def daily_balances(snapshots: DataFrame, month_ends_only: bool = True) -> DataFr
 
 
 def _account_months(snapshots: DataFrame) -> DataFrame:
-    first = F.trunc(snapshots.agg(F.min("snapshot_date")).scalar(), "month")
-    last = F.trunc(snapshots.agg(F.max("snapshot_date")).scalar(), "month")
+    lo, hi = TI.span(snapshots, "snapshot_date")
+    first, last = F.trunc(lo, "month"), F.trunc(hi, "month")
     months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
     return snapshots.select("account_id").distinct().select("account_id", F.explode(months).alias("month")).withColumn(
         "month_end", F.last_day("month")

@@ -36,8 +36,7 @@ def sales_lines(spark: SparkSession, tables_dir: str, date_col: str = "order_dat
 def sales_days(spark: SparkSession, tables_dir: str, date_col: str = "order_date") -> DataFrame:
     """Dense (currency, date) totals over every day from the earliest to the latest date."""
     daily = TI.daily_totals(sales_lines(spark, tables_dir, date_col), date_col, "amount", BY)
-    first = daily.agg(F.min("date")).scalar()
-    last = daily.agg(F.max("date")).scalar()
+    first, last = TI.span(daily, "date")
     return TI.dense_days(daily, BY, first, last)
 
 
@@ -265,8 +264,7 @@ def measure_by_ship_date(spark: SparkSession, tables_dir: str) -> DataFrame:
         TI.dense_days(
             TI.daily_totals(lines.where(F.col("ship_date").isNotNull()), "ship_date", "amount", BY),
             BY,
-            lines.agg(F.min("ship_date")).scalar(),
-            lines.agg(F.max("ship_date")).scalar(),
+            *TI.span(lines, "ship_date"),
         ),
         BY,
     ).select("currency", "month", "amount")
@@ -285,8 +283,8 @@ def prior_month_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cumulative_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running total since the calendar's first day (whole years), and a form checked against the last sale."""
     daily = TI.daily_totals(sales_lines(spark, tables_dir), "order_date", "amount", BY)
-    first = F.trunc(daily.agg(F.min("date")).scalar(), "year")
-    last_sale = daily.agg(F.max("date")).scalar()
+    first_sale, last_sale = TI.span(daily, "date")
+    first = F.trunc(first_sale, "year")
     last = F.date_sub(F.add_months(F.trunc(last_sale, "year"), 12), 1)
     d = TI.dense_days(daily, BY, first, last)
     w = Window.partitionBy("currency").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
