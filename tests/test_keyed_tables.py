@@ -1,0 +1,26 @@
+"""Reports over the ingested (one row per key) tables skip deduplication and give the same results."""
+
+import tempfile
+
+from compare import rows, tables_dir
+
+from tidemark.plans import ingest, monitoring, sales, segments
+from tidemark.sources import KEYED_SETTING
+
+
+def test_reports_over_ingested_tables_match_the_raw_extracts(spark):
+    raw = tables_dir("odd")
+    spark.conf.set("tidemark.output.dir", tempfile.mkdtemp(prefix="tidemark-out-"))
+    keyed = tempfile.mkdtemp(prefix="tidemark-keyed-")
+    ingest.invoice_lines_ingest(spark, raw).write.parquet(f"{keyed}/invoice_lines.parquet")
+    ingest.agent_history_ingest(spark, raw).write.parquet(f"{keyed}/job_history.parquet")
+    plans = [sales.quarter_to_date, segments.abc_static, segments.approx_distinct_customers, monitoring.run_duration_stats]
+    want = [sorted(rows(p(spark, raw).toPandas())) for p in plans]
+    spark.conf.set(KEYED_SETTING, "true")
+    try:
+        got = [sorted(rows(p(spark, keyed).toPandas())) for p in plans]
+        plan_text = sales.sales_lines(spark, keyed)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset(KEYED_SETTING)
+    assert got == want
+    assert "Aggregate" not in plan_text

@@ -23,6 +23,7 @@ from tidemark.functions.packed import (
     seconds_of_day,
 )
 from tidemark.operators.calendar import shift_of
+from tidemark.sources import collapse_copies
 
 STATUS_NAMES = {0: "Failed", 1: "Succeeded", 2: "Retry", 3: "Canceled", 4: "Running"}
 NO_JOB_GUID = "00000000-0000-0000-0000-000000000000"
@@ -47,7 +48,7 @@ def distinct_runs(history: DataFrame, columns: list[str], steps: str = "job") ->
     """
     cond = F.col("step_id") == 0 if steps == "job" else F.col("step_id") > 0
     cols = list(dict.fromkeys([*RUN_KEY, *columns]))
-    return history.where(cond).select(*cols).distinct()
+    return collapse_copies(history.where(cond).select(*cols))
 
 
 def job_runs(history: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import calendar as C
-from tidemark.sources import materialize, output_path, read_table, read_written
+from tidemark.sources import collapse_copies, materialize, output_path, read_table, read_written
 
 
 def _order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def calendar_prior_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def business_day_assignment(spark: SparkSession, tables_dir: str, std_offset: int = -6) -> DataFrame:
     """Each sales line's load instant placed in its home-zone business day."""
-    lines = read_table(spark, tables_dir, "invoice_lines").select("line_id", "loaded_at").distinct()
+    lines = collapse_copies(read_table(spark, tables_dir, "invoice_lines").select("line_id", "loaded_at"))
     return C.assign_business_day(lines, "loaded_at", std_offset).select(
         "line_id", "loaded_at", "business_date", "utc_day_start", "utc_day_end"
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import dates as D
 from tidemark.functions.blanks import blank_minus, blank_ratio
 from tidemark.operators import time_intelligence as TI
-from tidemark.sources import materialize, output_path, read_table, read_written
+from tidemark.sources import collapse_copies, materialize, output_path, read_table, read_written
 
 BY = ["currency"]
 
@@ -30,7 +30,7 @@ def sales_lines(spark: SparkSession, tables_dir: str, date_col: str = "order_dat
     shares one scan and one shuffle of the fact.
     """
     lines = read_table(spark, tables_dir, "invoice_lines").select("line_id", "currency", date_col, "amount")
-    return lines.distinct()
+    return collapse_copies(lines)
 
 
 def sales_days(spark: SparkSession, tables_dir: str, date_col: str = "order_date") -> DataFrame:
@@ -259,7 +259,7 @@ def prior_year_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def measure_by_ship_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sales per currency dated by ship date; unshipped lines form one row per currency with no month."""
-    lines = read_table(spark, tables_dir, "invoice_lines").select("line_id", "currency", "ship_date", "amount").distinct()
+    lines = collapse_copies(read_table(spark, tables_dir, "invoice_lines").select("line_id", "currency", "ship_date", "amount"))
     shipped = TI.monthly(
         TI.dense_days(
             TI.daily_totals(lines.where(F.col("ship_date").isNotNull()), "ship_date", "amount", BY),
