@@ -264,3 +264,15 @@ def test_read_source_renames_and_casts(spark, tmp_path):
     df = read_source(spark, path, rename={"Id": "job_id", "RunDate": "run_date"}, types={"job_id": "string", "run_date": "int"})
     assert df.dtypes == [("job_id", "string"), ("run_date", "int")]
     assert df.first()["run_date"] == 20250701
+
+
+def test_failure_streaks_break_on_retries_and_prefer_the_earliest_tie(spark):
+    statuses = [1, 0, 0, 1, 0, 0, 0, 2, 0, 0, 0]
+    rows = [("s", i + 1, "J", 0, st, 20250701, 10000 + i * 100, 10) for i, st in enumerate(statuses)]
+    rows += [("s", 100, "K", 0, 1, 20250701, 0, 5)]
+    hist = spark.createDataFrame(rows, "server_name string, instance_id bigint, job_id string, step_id int, run_status int, "
+                                       "run_date int, run_time int, run_duration int")
+    got = {r["job_id"]: r for r in J.failure_streaks(hist).collect()}
+    assert (got["J"]["runs"], got["J"]["failed_runs"], got["J"]["longest_streak"]) == (11, 8, 3)
+    assert got["J"]["streak_start"] == dt.datetime(2025, 7, 1, 1, 4, 0)
+    assert (got["K"]["longest_streak"], got["K"]["streak_start"]) == (0, None)

@@ -413,3 +413,30 @@ def run_facts(history: DataFrame, jobs: DataFrame) -> DataFrame:
         F.col("run_date").alias("date_key"), F.col("run_time").alias("time_key"),
         shift_of(seconds_of_day("run_time")).alias("shift"),
     )
+
+
+def failure_streaks(history: DataFrame) -> DataFrame:
+    """Per job and server: runs, failed runs, the longest run of consecutive failures and when it began.
+
+    Gaps and islands: in start order, the difference between a run's position
+    among all runs and its position among runs of the same outcome is
+    constant along a streak.  The windows are per (server, job), so their
+    size is bounded by how often a job runs, not by the volume of history.
+    """
+    runs = _run_seconds(history).withColumn("_failed", F.col("run_status") == 0)
+    order = ["start_time", "instance_id"]
+    pos = F.row_number().over(Window.partitionBy(*JOB_KEY).orderBy(*order))
+    pos_same = F.row_number().over(Window.partitionBy(*JOB_KEY, "_failed").orderBy(*order))
+    ranked = runs.withColumn("_island", pos - pos_same)
+    islands = ranked.where("_failed").groupBy(*JOB_KEY, "_island").agg(
+        F.count(F.lit(1)).alias("_len"), F.min("start_time").alias("_began")
+    )
+    best = islands.groupBy(*JOB_KEY).agg(
+        F.max("_len").alias("longest_streak"),
+        F.min_by("_began", F.struct(-F.col("_len"), F.col("_began"))).alias("streak_start"),
+    )
+    totals = runs.groupBy(*JOB_KEY).agg(F.count(F.lit(1)).alias("runs"), F.count_if("_failed").alias("failed_runs"))
+    return totals.join(best, JOB_KEY, "left").select(
+        *JOB_KEY, "runs", "failed_runs",
+        F.coalesce("longest_streak", F.lit(0)).cast("long").alias("longest_streak"), "streak_start",
+    )

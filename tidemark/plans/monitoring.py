@@ -137,6 +137,11 @@ def job_monthly_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.job_monthly_scorecard(_t(spark, tables_dir, "job_history"), _t(spark, tables_dir, "agent_jobs"))
 
 
+def failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job and server, the longest run of consecutive failed outcomes and when it began."""
+    return J.failure_streaks(_t(spark, tables_dir, "job_history"))
+
+
 def approx_run_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 run seconds per job with a 0.01% rank error."""
     return J.run_percentiles(_t(spark, tables_dir, "job_history"))
