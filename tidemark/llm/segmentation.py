@@ -36,7 +36,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 SPACE = "▁"
-CACHED_STRETCHES = 400_000
+CACHED_STRETCHES = 300_000
 OUT_ROWS = 500
 
 Path_ = tuple[float, bytes]  # score, piece ids as little-endian unsigned 32-bit numbers
@@ -65,6 +65,10 @@ class Segmenter:
         usual = [i for i in every if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.pieces = {model.id_to_piece(i): (array("I", [i]).tobytes(), float(scores[i])) for i in usual}
         self.longest = max(map(len, self.pieces), default=1)
+        self.pairs = {pair for p in self.pieces for pair in zip(p, p[1:])}
+        #: Every beginning of a piece; those that are pieces themselves with their score and ids.
+        self.starts: dict[str, tuple] = {p[:i]: () for p in self.pieces for i in range(1, len(p))}
+        self.starts |= {p: (score, ids) for p, (ids, score) in self.pieces.items()}
         self.rare = float(scores[usual].min()) - 10 if usual else -10.0  # a character without a piece
         self.unknown = array("I", [model.unk_id()]).tobytes()
         apart = not any(re.search(rf"[^{SPACE}]{SPACE}|\n.|.\n", p) for p in self.pieces)
@@ -109,36 +113,49 @@ class Segmenter:
                 heapq.heappush(queue, (-(best[start] + score + behind), entered, start, score + behind, (ids, pieces)))
 
     def _solve(self, text: str) -> tuple[float, bytes, float]:
-        """A stretch's best score and pieces, and how much less its second best path scores."""
+        """A stretch's best score and pieces, and how much less its second best path scores.
+
+        Where no piece has two characters side by side, every path has a cut
+        between them, and the parts are solved on their own.
+        """
         known = self.solved.get(text)
-        if known is not None:
-            return known
-        piece, longest = self.pieces.get, self.longest
-        best, second, came = [0.0], [-math.inf], [(0, b"")]
-        for end in range(1, len(text) + 1):
-            top = next_ = -math.inf
-            into = (end - 1, b"")
-            for start in range(end - longest if end > longest else 0, end):
-                found = piece(text[start:end])
+        if known is None:
+            cuts = [i for i, pair in enumerate(zip(text, text[1:]), 1) if pair not in self.pairs]
+            if cuts:
+                parts = [self._solve(text[i:j]) for i, j in zip([0, *cuts], [*cuts, len(text)])]
+                known = sum(p[0] for p in parts), b"".join([p[1] for p in parts]), min(p[2] for p in parts)
+            else:
+                known = self._viterbi(text)
+            self.solved[text] = known
+        return known
+
+    def _viterbi(self, text: str) -> tuple[float, bytes, float]:
+        size = len(text)
+        best, second = [0.0] + [-math.inf] * size, [-math.inf] * (size + 1)
+        came = [(0, b"")] * (size + 1)
+        for start in range(size):
+            so_far, other = best[start], second[start]
+            for end in range(start + 1, size + 1):
+                found = self.starts.get(text[start:end])
                 if found is None:
-                    if start < end - 1:
+                    if end > start + 1:
+                        break
+                    found = self._fallback(text[start])
+                elif not found:
+                    if end > start + 1:
                         continue
-                    score, ids = self._fallback(text[start])
-                else:
-                    ids, score = found
-                through, other = best[start] + score, second[start] + score
-                if through > top:
-                    top, through, into = through, top, (start, ids)
-                next_ = max(next_, through, other)
-            best.append(top)
-            second.append(next_)
-            came.append(into)
-        at, ids = len(text), []
+                    found = self._fallback(text[start])
+                through = so_far + found[0]
+                if through > best[end]:
+                    second[end] = max(best[end], other + found[0])
+                    best[end], came[end] = through, (start, found[1])
+                elif through > second[end]:
+                    second[end] = through
+        at, ids = size, []
         while at:
             at, piece_ids = came[at]
             ids.append(piece_ids)
-        known = self.solved[text] = best[-1], b"".join(reversed(ids)), best[-1] - second[-1]
-        return known
+        return best[-1], b"".join(reversed(ids)), best[-1] - second[-1]
 
     def encode(self, text: str, n_best: int) -> list[Path_]:
         """The ``n_best`` segmentations of a whole text, best first; fewer if there are no more."""
@@ -204,13 +221,30 @@ def encode(
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)
 
 
+def _piece_texts(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """The bytes that each piece stands for."""
+    every = range(model.get_piece_size())
+    texts = [model.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
+    for i in every:
+        if model.is_byte(i):
+            texts[i] = bytes([int(model.id_to_piece(i)[3:5], 16)])
+        elif model.is_control(i):
+            texts[i] = b""
+        elif model.is_unknown(i):
+            texts[i] = " \u2047 ".encode()
+    return texts
+
+
 def decode(segmented: DataFrame, ids: Column, model_file: str | None = None) -> Column:
-    """The text that a column of piece ids stands for."""
-    spec = segmented.sparkSession.sparkContext.broadcast(_model(model_file))
+    """The text that a column of piece ids stands for, without the space that encoding puts before the first word."""
+    model = sentencepiece.SentencePieceProcessor(model_proto=_model(model_file))
+    prefix = b" " if model.normalize("a").startswith(SPACE) or model.encode("a", out_type=str)[0][0] == SPACE else b""
+    texts = segmented.sparkSession.sparkContext.broadcast(_piece_texts(model))
 
     @F.pandas_udf("string")
     def decoded(column: pd.Series) -> pd.Series:
-        model = _segmenter(spec.value).model
-        return pd.Series([None if v is None else model.decode(np.frombuffer(v, "<u4").tolist()) for v in column], dtype=object)
+        text_of = texts.value.__getitem__
+        joined = (None if v is None else b"".join(map(text_of, memoryview(v).cast("I"))) for v in column)
+        return pd.Series([None if t is None else t.removeprefix(prefix).decode(errors="replace") for t in joined], dtype=object)
 
     return decoded(ids)
