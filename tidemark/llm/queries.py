@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact, language, licenses, packing, quality, secrets, segmentation, simhash, toxicity
+from tidemark.llm import exact, language, licenses, packing, passages, quality, secrets, segmentation, simhash, toxicity
 
 from tidemark.llm.sampling import sample_per_class
 
@@ -47,6 +47,12 @@ def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return marks.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document repeat earlier passages of 20 words or more, and a digest of the rest."""
+    cleaned = passages.remove_repeats(_table(spark, tables, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """The SimHash fingerprint of each document and the component of close fingerprints it is in."""
     found = simhash.near_duplicates(_table(spark, tables, "documents"))
