@@ -8,9 +8,9 @@ same one) is removed; the first occurrence stays.
    ids.  Each block sends the hashes of its windows, sorted and compressed, to
    the owners of hash ranges, who answer which of them an earlier block has.
    This confirms the recurring passages.
-2. Each block compiles its recurring windows into Aho-Corasick automata, in
-   shards of bounded size, and streams its documents through them.  That finds
-   every occurrence word by word, and which one in the block comes first.
+2. Each block joins its recurring windows to passages, compiles these into
+   Aho-Corasick automata, in shards of bounded size, and streams its documents
+   through them.  That finds every occurrence of a passage, word by word.
 
 An automaton thus holds only passages that can occur in the texts it reads, and
 the work grows with the text, not with texts times passages.
@@ -36,7 +36,8 @@ from pyspark.sql.types import StructField, StructType
 from tidemark.llm.exact import golomb_decode, golomb_encode
 
 BLOCK_BYTES = 4 << 20
-SHARD_WINDOWS = 50_000  # so that a shard's words fit the alphabet of a Python string
+SHARD_WORDS = 1_000_000  # so that a shard's words fit the alphabet of a Python string
+PASSAGE_WINDOWS = 100_000  # longer passages are compiled in overlapping parts
 KNOTS = 200
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -92,9 +93,10 @@ def _in_order(block: pa.Table) -> tuple[pa.Array, list[list[bytes]]]:
     return block["id"], [(t or b"").split() for t in block["text"].to_pylist()]
 
 
-def _distinct(hashes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct hashes in order, where each occurs first, and how often."""
-    return np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_index=True, return_counts=True)
+def _distinct(hashes: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The distinct hashes in order, where each occurs first, which one stands at each place, and how often each does."""
+    every = np.concatenate([np.zeros(0, np.uint64), *hashes])
+    return np.unique(every, return_index=True, return_inverse=True, return_counts=True)
 
 
 def _earlier(sent: pa.Table) -> pa.Table:
@@ -114,26 +116,39 @@ def _earlier(sent: pa.Table) -> pa.Table:
     })
 
 
+def passages(texts: list[list[bytes]], recurring: list[np.ndarray], window: int) -> list[list[bytes]]:
+    """The distinct runs of words that recurring windows cover without a gap."""
+    found: dict[bytes, list[bytes]] = {}
+    for words, flags in zip(texts, recurring):
+        edges = np.flatnonzero(np.diff(flags.astype(np.int8), prepend=0, append=0))
+        for start, end in edges.reshape(-1, 2).tolist():
+            for at in range(start, end, PASSAGE_WINDOWS):
+                run = words[at : min(end, at + PASSAGE_WINDOWS) + window - 1]
+                found.setdefault(b" ".join(run), run)
+    return list(found.values())
+
+
 def occurrences(texts: list[list[bytes]], phrases: list[list[bytes]]) -> Iterator[tuple[int, int, int]]:
-    """Every place of every phrase, as (phrase, text, first word), text by text within each shard.
+    """Every place of every phrase, as (text, first word, number of words).
 
     In a shard each word stands for one character, so the automaton compares
     whole words.
     """
-    for first in range(0, len(phrases), SHARD_WINDOWS):
+    ends = np.cumsum([len(p) for p in phrases]) // SHARD_WORDS
+    for shard in np.split(np.arange(len(phrases)), np.flatnonzero(np.diff(ends)) + 1) if phrases else ():
         letters: dict[bytes, str] = {}
         automaton = ahocorasick.Automaton()
-        for number, phrase in enumerate(phrases[first : first + SHARD_WINDOWS], first):
+        for phrase in map(phrases.__getitem__, shard.tolist()):
             for word in phrase:
                 if word not in letters:
                     code = len(letters) + 1
                     letters[word] = chr(code if code < 0xD800 else code + 0x800)
-            automaton.add_word("".join(map(letters.__getitem__, phrase)), (number, len(phrase)))
+            automaton.add_word("".join(map(letters.__getitem__, phrase)), len(phrase))
         automaton.make_automaton()
         letter = letters.get
         for i, words in enumerate(texts):
-            for end, (number, length) in automaton.iter("".join([letter(w, "\0") for w in words])):
-                yield number, i, end - length + 1
+            for end, length in automaton.iter("".join([letter(w, "\0") for w in words])):
+                yield i, end - length + 1, length
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -147,7 +162,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     )
 
     def send(key: tuple, block: pa.Table) -> pa.Table:
-        distinct, _, _ = _distinct(window_hashes(_in_order(block)[1], window))
+        distinct = np.unique(np.concatenate([np.zeros(0, np.uint64), *window_hashes(_in_order(block)[1], window)]))
         limits = [(i << 64) // owners for i in range(1, owners)]
         parts = np.split(distinct, np.searchsorted(distinct, np.array(limits, np.uint64)))
         sent = [
@@ -162,25 +177,24 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     def clean(block: pa.Table, marks: pa.Table) -> pa.Table:
         ids, texts = _in_order(block)
         hashes = window_hashes(texts, window)
-        _, first, counts = _distinct(hashes)
+        _, first, of, counts = _distinct(hashes)
         answers = marks.sort_by("owner").select(["n", "marks"]).to_pylist()
         earlier = np.concatenate(
             [np.zeros(0, np.uint8), *[np.unpackbits(np.frombuffer(a["marks"], np.uint8), count=a["n"]) for a in answers]]
         ).astype(bool)
-        recurring = earlier | (counts > 1)
-        starts = np.cumsum([0, *map(len, hashes)])
-        order = np.flatnonzero(recurring)[np.argsort(first[recurring])]
-        places = first[order]
-        of = np.searchsorted(starts, places, side="right") - 1
-        phrases = [texts[i][p : p + window] for i, p in zip(of.tolist(), (places - starts[of]).tolist())]
-        seen = earlier[order].tolist()  # whether a phrase has occurred before the place at hand
-        edges = [np.zeros(len(w) + 1, np.int32) for w in texts]
-        for number, i, start in occurrences(texts, phrases):
-            if seen[number]:
-                edges[i][start] += 1
-                edges[i][start + window] -= 1
-            seen[number] = True
-        removed = [np.cumsum(e[:-1]) > 0 for e in edges]
+        by_text = np.cumsum(list(map(len, hashes)))[:-1]
+        recurring = np.split((earlier | (counts > 1))[of], by_text)
+        repeats = np.split(earlier[of] | (first[of] != np.arange(len(of))), by_text)
+        found = [np.zeros(len(h), bool) for h in hashes]
+        for i, start, length in occurrences(texts, passages(texts, recurring, window)):
+            found[i][start : start + length - window + 1] = True
+        removed = []
+        for words, here, again in zip(texts, found, repeats):
+            change = np.zeros(len(words) + window + 1, np.int32)
+            starts = np.flatnonzero(here & again)
+            change[starts] += 1
+            change[starts + window] -= 1
+            removed.append(np.cumsum(change)[: len(words)] > 0)
         kept = [b" ".join(compress(words, (~out).tolist())) for words, out in zip(texts, removed)]
         return pa.table({
             id_col: ids,
