@@ -77,10 +77,16 @@ class Model:
 
 
 def _escape(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probabilities after a context: seen symbols by their counts, the rest escape to a shorter context."""
+    """Probabilities after a context: seen symbols by their counts, the rest escape to a shorter context.
+
+    The shorter context need not predict what was seen here, so its
+    probabilities are shared out among the unseen symbols.
+    """
     n = counts.sum(axis=-1, keepdims=True)
     kinds = (counts > 0).sum(axis=-1, keepdims=True)
-    after = np.where(counts > 0, counts, kinds * shorter) / np.maximum(n + kinds, 1)
+    unseen = np.where(counts > 0, 0, shorter)
+    escaped = kinds * unseen / unseen.sum(axis=-1, keepdims=True)
+    after = np.where(counts > 0, counts, escaped) / np.maximum(n + kinds, 1)
     return np.where(n > 0, after, shorter)
 
 
@@ -117,7 +123,7 @@ def freeze(counts: pd.DataFrame, min_context: int = 20) -> Model:
     deep = total[context] >= min_context
     np.add.at(three, (lang[deep], states[context[deep]] - size * size, d[deep]), n[deep])
     three = _escape(three, two[:, known % (size * size)])
-    chances = np.concatenate([two, three], axis=1).reshape(len(languages), -1)
+    chances = np.concatenate([two, three], axis=1).reshape(len(languages), (size * size + len(known)) * size)
     return Model(languages, symbols, states, np.ascontiguousarray(-np.log2(chances).T, np.float32))
 
 

@@ -116,7 +116,7 @@ def find_notices(
         .agg(F.sum("votes").alias("votes"), F.max_by("start", F.struct("votes", -F.col("start"))).alias("first_word"))
         .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("n_pairs")))
     )
-    enough = F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(min_share)
+    enough = F.col("notice").isNotNull() & (F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(min_share))
     place = F.struct("label", "exact", F.greatest("first_word", F.lit(0)).cast("long").alias("first_word"), "share")
     return merged.groupBy("row", "id", "n_words").agg(F.collect_list(F.when(enough, place)).alias("places")).select(
         F.col("id").alias(id_col), F.col("n_words").cast("long").alias("n_words"), "places"

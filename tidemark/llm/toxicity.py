@@ -69,7 +69,8 @@ def dictionaries(counts: DataFrame, common: int = 300, own: int = 400, min_z: fl
     texts = counts.where(F.length("word") > 0)
     marking = texts.where(F.length("word") > 3).withColumn("z", z).where(F.col("z") > min_z)
     toxic = [bytes(r.word) for r in marking.orderBy(F.desc("z"), "word").limit(own).collect()]
-    frequent = [bytes(r.word) for r in texts.orderBy(F.desc("ordinary"), "word").limit(common + 2 * own).collect()]
+    frequent = [bytes(r.word) for r in texts.orderBy(F.desc("ordinary"), "word").limit(common + 3 * own).collect()]
+    frequent = [word for word in frequent if word not in set(toxic)]
     shared = b" " + b" ".join(frequent[:common][::-1]) + b" " + _FRAME[0]
     special = b" " + b" ".join(toxic[::-1])
     plain = b" " + b" ".join(frequent[common:])
