@@ -46,8 +46,10 @@ def days(bounds_df: DataFrame) -> DataFrame:
     out = bounds_df.select(
         "range_start",
         "range_end",
-        F.explode(F.sequence("range_start", F.date_sub("range_end", 1))).alias("date"),
-    ).where(F.col("date") < F.col("range_end"))
+        F.explode(
+            F.when(F.col("range_start") < F.col("range_end"), F.sequence("range_start", F.date_sub("range_end", 1)))
+        ).alias("date"),
+    )
     return out.withColumn("day_index", (F.datediff("date", "range_start") + 1).cast("int"))
 
 

@@ -24,11 +24,14 @@ DAY = 86400
 def run_intervals(runs: DataFrame) -> DataFrame:
     """Runs as (server_name, start_s, end_s) in local epoch seconds, both ends inclusive.
 
-    ``runs`` holds packed ``run_date``, ``run_time`` and ``run_duration``.
+    ``runs`` holds packed ``run_date``, ``run_time`` and ``run_duration``.  A
+    run whose date does not exist has no place in time and is left out.
     """
     y, m, d = date_parts("run_date")
-    start = F.unix_date(F.make_date(y, m, d)).cast("long") * DAY + seconds_of_day("run_time")
-    return runs.select("server_name", start.alias("start_s"), (start + duration_seconds("run_duration")).alias("end_s"))
+    day = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    start = F.unix_date(day).cast("long") * DAY + seconds_of_day("run_time")
+    found = runs.select("server_name", start.alias("start_s"), (start + duration_seconds("run_duration")).alias("end_s"))
+    return found.where("start_s is not null")
 
 
 def day_segments(intervals: DataFrame) -> DataFrame:

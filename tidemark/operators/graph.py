@@ -102,7 +102,7 @@ def two_hop_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return p.select("a_id", "a_name", "b_id", "b_name", "c_id", "c_name", "first_constraint", "second_constraint")
 
 
-def ancestors(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
+def ancestors(edges: DataFrame) -> DataFrame:
     """Transitive dependencies with the fewest steps: (object_id, ancestor_id, min_depth).
 
     x depends on y at depth 1 when an edge runs from y to x (self-references
@@ -117,7 +117,7 @@ def ancestors(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
     frontier = cut_lineage(e.select(F.col("mid").alias("object_id"), "ancestor_id"))
     levels = [frontier.withColumn("min_depth", F.lit(1))]
     depth = 1
-    while max_depth is None or depth < max_depth:
+    while True:
         known = levels[0]
         for lv in levels[1:]:
             known = known.unionByName(lv)

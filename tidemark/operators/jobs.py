@@ -131,7 +131,7 @@ def step_overview(jobs: DataFrame, steps: DataFrame) -> DataFrame:
             "retry_attempts", "retry_interval",
             F.when(ok, packed_timestamp("last_run_date", "last_run_time")).alias("last_run"),
         )
-        .orderBy("server_name", "job_rank", "step_id")
+        .orderBy("job_rank", "step_id", "server_name")
     )
 
 

@@ -15,10 +15,9 @@ from tidemark.sources.sinks import (
     staging_path,
     upsert,
 )
-from tidemark.sources.tables import KEYED_SETTING, SCHEMAS, collapse_copies, read_source, read_table, table_path
+from tidemark.sources.tables import SCHEMAS, collapse_copies, read_source, read_table, table_path
 
 __all__ = [
-    "KEYED_SETTING",
     "SCHEMAS",
     "collapse_copies",
     "checkpoint_root",

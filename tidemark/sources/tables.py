@@ -125,15 +125,6 @@ def read_source(
     return df
 
 
-KEYED_SETTING = "tidemark.extracts.keyed"
-
-
 def collapse_copies(df: DataFrame) -> DataFrame:
-    """Collapse exact copies from overlapping pulls (a hash ``distinct`` over the selected columns).
-
-    With the session setting ``tidemark.extracts.keyed=true`` the tables are
-    taken to hold one row per key already (for example the clean tables the
-    ingest jobs keep), and the shuffle is skipped.
-    """
-    keyed = df.sparkSession.conf.get(KEYED_SETTING, "false").lower() == "true"
-    return df if keyed else df.distinct()
+    """Collapse exact copies from overlapping pulls (a hash ``distinct`` over the selected columns)."""
+    return df.distinct()

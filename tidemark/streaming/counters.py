@@ -4,15 +4,12 @@ Both jobs follow one pattern:
 
 * read the landing folder as a file stream with the declared schema, files
   in arrival order (``maxFilesPerTrigger`` bounds a micro-batch);
-* drop repeated rows by key with ``dropDuplicatesWithinWatermark`` on the
-  arrival timestamp - repeats come from overlapping pulls and carry the
-  same arrival time, so the dedup state only has to live for the delay.
-  Files are expected roughly in arrival order: Spark's watermark treats a
-  row whose arrival time is more than ``delay`` behind the newest one seen
-  as too late, so ``delay`` must cover how far out of order files can land;
-* in ``foreachBatch``, aggregate the micro-batch to partial counts and
-  write them as the batch's own partition of a delta table, replacing that
-  partition if the batch is replayed after a failure.
+* leave out rows whose key was counted before: the keys of each micro-batch are
+  kept in a table beside the result, so a repeated row is known however late
+  or out of order it arrives, and no row is ever too late to count;
+* aggregate the rest to partial counts and write them as the batch's own
+  partition of a delta table.  A batch replayed after a failure ignores the
+  keys it wrote itself and replaces both of its partitions.
 
 The result is the sum of the deltas per key; :func:`compact` folds committed
 deltas into a base snapshot so that reads stay cheap as the stream ages.  Rows collected days
@@ -29,22 +26,37 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidemark.functions.packed import packed_date
 from tidemark.operators.time_intelligence import MONEY
 from tidemark.sources import SCHEMAS, cut_lineage, exists, read_written
 
 
-def _delta_writer(target: str, aggregate: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+def _write_batch(rows: DataFrame, batch_id: int, target: str) -> None:
+    (
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(target)
+    )
+
+
+def _delta_writer(
+    target: str, key: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    counted_dir = target.rstrip("/") + "__counted"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            aggregate(batch)
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(target)
-        )
+        fresh = batch.dropDuplicates(list(key))
+        keys = fresh.select(*key)
+        if exists(batch.sparkSession, counted_dir):
+            counted = read_written(batch.sparkSession, counted_dir, StructType(keys.schema.fields).add("batch_id", "long"))
+            fresh = fresh.join(counted.where(F.col("batch_id") < batch_id), list(key), "left_anti")
+        fresh = cut_lineage(fresh)
+        _write_batch(fresh.select(*key), batch_id, counted_dir)
+        _write_batch(aggregate(fresh), batch_id, target)
 
     return write
 
@@ -56,16 +68,13 @@ def _start(
     target: str,
     checkpoint: str,
     key: Sequence[str],
-    arrival: str,
-    delay: str,
     prepare: Callable[[DataFrame], DataFrame],
     aggregate: Callable[[DataFrame], DataFrame],
     files_per_batch: int,
     available_now: bool,
 ) -> StreamingQuery:
     stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    rows = prepare(stream).withWatermark(arrival, delay).dropDuplicatesWithinWatermark(list(key))
-    writer = rows.writeStream.foreachBatch(_delta_writer(target, aggregate)).option("checkpointLocation", checkpoint)
+    writer = prepare(stream).writeStream.foreachBatch(_delta_writer(target, key, aggregate)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -121,7 +130,6 @@ def start_history_failures(
     source_dir: str,
     target: str,
     checkpoint: str,
-    delay: str = "2 days",
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -129,12 +137,12 @@ def start_history_failures(
 
     def prepare(s: DataFrame) -> DataFrame:
         return s.where(F.col("step_id") == 0).select(
-            "server_name", "instance_id", "job_id", "run_status", "collected_at",
+            "server_name", "instance_id", "job_id", "run_status",
             packed_date("run_date").alias("run_day"), F.floor(F.col("run_time") / 10000).cast("int").alias("hour"),
         )
 
     return _start(
-        spark, "job_history", source_dir, target, checkpoint, ["server_name", "instance_id"], "collected_at", delay,
+        spark, "job_history", source_dir, target, checkpoint, ["server_name", "instance_id"],
         prepare, _run_counts, files_per_batch, available_now,
     )
 
@@ -163,17 +171,16 @@ def start_invoice_daily_totals(
     source_dir: str,
     target: str,
     checkpoint: str,
-    delay: str = "2 days",
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream sales lines into daily totals per currency (deltas at ``target``)."""
 
     def prepare(s: DataFrame) -> DataFrame:
-        return s.select("line_id", "currency", "order_date", "amount", "loaded_at")
+        return s.select("line_id", "currency", "order_date", "amount")
 
     return _start(
-        spark, "invoice_lines", source_dir, target, checkpoint, ["line_id"], "loaded_at", delay,
+        spark, "invoice_lines", source_dir, target, checkpoint, ["line_id"],
         prepare, _daily_totals, files_per_batch, available_now,
     )
 
