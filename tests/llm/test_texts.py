@@ -116,11 +116,20 @@ def test_best_segmentations(segmenter, text):
             extend(at + 1, score + gain, ids + piece)
 
     extend(0, 0.0, b"")
-    found = segmenter.encode(text, 4)
+    (found,) = segmenter.encode([text], 4)
     assert len(found) == min(4, len(every)) and len({ids for _, ids in found}) == len(found)
     assert all(math.isclose(a, b, abs_tol=1e-9) for (a, _), b in zip(found, sorted((s for s, _ in every), reverse=True)))
 
 
+def test_side_by_side_pass_equals_single_pass(segmenter):
+    words = ["▁theatre", "▁mañana", "▁a", "xyzzy", "▁été", "1234567", "▁international"]
+    segmenter._viterbi_side_by_side(words)
+    for word in words:
+        score, ids, loss = segmenter._viterbi(word)
+        assert segmenter.solved[word][1] == ids
+        assert np.allclose(segmenter.solved[word][::2], (score, loss))
+
+
 def test_segmentation_round_trip(make_docs, odd_rows):
     found = segmentation.encode(make_docs(odd_rows), n_best=2)
     back = found.where("rank = 1").select("doc_id", segmentation.decode(found, F.col("ids")).alias("text")).collect()

@@ -23,12 +23,14 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice, product
+from itertools import chain, groupby, islice, product
 from pathlib import Path
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +39,9 @@ from pyspark.sql.types import StructField, StructType
 
 SPACE = "▁"
 CACHED_STRETCHES = 300_000
+SHORT = 64  # characters of a stretch that is solved side by side with others
 OUT_ROWS = 500
+OUT_CHARACTERS = 2_000_000
 
 Path_ = tuple[float, bytes]  # score, piece ids as little-endian unsigned 32-bit numbers
 
@@ -65,12 +69,16 @@ class Segmenter:
         usual = [i for i in every if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.pieces = {model.id_to_piece(i): (array("I", [i]).tobytes(), float(scores[i])) for i in usual}
         self.longest = max(map(len, self.pieces), default=1)
-        self.pairs = {pair for p in self.pieces for pair in zip(p, p[1:])}
-        #: Every beginning of a piece; those that are pieces themselves with their score and ids.
-        self.starts: dict[str, tuple] = {p[:i]: () for p in self.pieces for i in range(1, len(p))}
-        self.starts |= {p: (score, ids) for p, (ids, score) in self.pieces.items()}
         self.rare = float(scores[usual].min()) - 10 if usual else -10.0  # a character without a piece
         self.unknown = array("I", [model.unk_id()]).tobytes()
+        self.covered = {char for p in self.pieces for char in p}
+        self.single = self.covered & self.pieces.keys()
+        self.automaton = ahocorasick.Automaton()
+        for piece in self.pieces.keys() | self.covered:
+            ids, score = self.pieces.get(piece) or self._fallback(piece)[::-1]
+            self.automaton.add_word(piece, (len(piece), score, ids))
+        self.automaton.make_automaton()
+        self._plant()
         apart = not any(re.search(rf"[^{SPACE}]{SPACE}|\n.|.\n", p) for p in self.pieces)
         self.stretch = re.compile(rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if apart else r"(?s).+")
         self.solved: dict[str, tuple[float, bytes, float]] = {}
@@ -112,61 +120,113 @@ class Segmenter:
                 entered += 1
                 heapq.heappush(queue, (-(best[start] + score + behind), entered, start, score + behind, (ids, pieces)))
 
-    def _solve(self, text: str) -> tuple[float, bytes, float]:
-        """A stretch's best score and pieces, and how much less its second best path scores.
-
-        Where no piece has two characters side by side, every path has a cut
-        between them, and the parts are solved on their own.
+    def _solve(self, stretches: Iterable[str]) -> None:
+        """Add stretches to the solved ones: best score, its pieces, and how much less the second best path scores."""
+        short = []
+        for text in stretches:
+            if len(text) <= SHORT and self.single.issuperset(text):
+                short.append(text)
+                continue
+            # A character that is in no piece has one way to be written; what stands between such characters is solved on its own.
+            parts = []
+            for covered, run in groupby(text, self.covered.__contains__):
+                parts += [self._viterbi("".join(run))] if covered else [(*self._fallback(c), math.inf) for c in run]
+            self.solved[text] = sum(p[0] for p in parts), b"".join([p[1] for p in parts]), min(p[2] for p in parts)
+        if short:
+            self._viterbi_side_by_side(short)
+
+    def _plant(self) -> None:
+        """Lay the beginnings of all pieces out as a tree in arrays.
+
+        A node's ``edges`` entry is its parent's number and its last character.
+        Nodes are numbered in the order of these entries, from one; zero is the root.
         """
-        known = self.solved.get(text)
-        if known is None:
-            cuts = [i for i, pair in enumerate(zip(text, text[1:]), 1) if pair not in self.pairs]
-            if cuts:
-                parts = [self._solve(text[i:j]) for i, j in zip([0, *cuts], [*cuts, len(text)])]
-                known = sum(p[0] for p in parts), b"".join([p[1] for p in parts]), min(p[2] for p in parts)
-            else:
-                known = self._viterbi(text)
-            self.solved[text] = known
-        return known
+        letters = sorted(self.covered)
+        self.letter = np.zeros(0x110000, np.int32)
+        self.letter[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+        number, edges = {"": 0}, []
+        for size in range(1, self.longest + 1):
+            level = {p[:size] for p in self.pieces if len(p) >= size}
+            for edge, start in sorted((number[p[:-1]] * (len(letters) + 1) + int(self.letter[ord(p[-1])]), p) for p in level):
+                edges.append(edge)
+                number[start] = len(edges)
+        self.edges = np.array([*edges, np.iinfo(np.int64).max])
+        self.sizes, self.ids = np.zeros(len(number), np.int64), np.zeros(len(number), "<u4")
+        self.scores = np.full(len(number), -np.inf)  # stays so where a beginning is no piece
+        for piece, (ids, score) in self.pieces.items():
+            node = number[piece]
+            self.sizes[node], self.scores[node], self.ids[node] = len(piece), score, int.from_bytes(ids, "little")
+
+    def _viterbi_side_by_side(self, texts: list[str]) -> None:
+        """The forward pass over many short stretches at once, one starting place after the other."""
+        letters = self.letter[np.frombuffer(("\0" + "\0".join(texts) + "\0").encode("utf-32-le"), "<u4")]
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        begins = np.cumsum(lengths + 1) - lengths - 1
+        best, second, came = np.full(len(letters), -np.inf), np.full(len(letters), -np.inf), np.zeros(len(letters), np.int64)
+        best[begins] = 0
+        width = np.int64(self.letter.max() + 1)
+        for place in range(lengths.max()):
+            end = begins[lengths > place] + place
+            through, other, node = best[end], second[end], np.zeros(len(end), np.int64)
+            while True:
+                end = end + 1
+                edge = node * width + letters[end]
+                node = np.searchsorted(self.edges, edge)
+                on = np.flatnonzero(self.edges[node] == edge)
+                if not len(on):
+                    break
+                end, through, other, node = end[on], through[on], other[on], node[on] + 1
+                score, so_far = through + self.scores[node], best[end]
+                second[end] = np.maximum(np.minimum(score, so_far), np.maximum(second[end], other + self.scores[node]))
+                came[end] = np.where(score > so_far, node, came[end])
+                best[end] = np.maximum(score, so_far)
+        last = at = begins + lengths
+        is_begin, is_cut = np.zeros(len(letters), bool), np.zeros(len(letters), bool)
+        is_begin[begins] = True
+        while len(at):
+            is_cut[at] = True
+            at = at - self.sizes[came[at]]
+            at = at[~is_begin[at]]
+        ids = self.ids[came[is_cut]].tobytes()
+        upto = (4 * np.cumsum(is_cut)[last]).tolist()
+        for text, low, high, score, loss in zip(texts, [0, *upto], upto, best[last].tolist(), (best - second)[last].tolist()):
+            self.solved[text] = score, ids[low:high], loss
 
     def _viterbi(self, text: str) -> tuple[float, bytes, float]:
-        size = len(text)
-        best, second = [0.0] + [-math.inf] * size, [-math.inf] * (size + 1)
-        came = [(0, b"")] * (size + 1)
-        for start in range(size):
-            so_far, other = best[start], second[start]
-            for end in range(start + 1, size + 1):
-                found = self.starts.get(text[start:end])
-                if found is None:
-                    if end > start + 1:
-                        break
-                    found = self._fallback(text[start])
-                elif not found:
-                    if end > start + 1:
-                        continue
-                    found = self._fallback(text[start])
-                through = so_far + found[0]
-                if through > best[end]:
-                    second[end] = max(best[end], other + found[0])
-                    best[end], came[end] = through, (start, found[1])
-                elif through > second[end]:
-                    second[end] = through
-        at, ids = size, []
-        while at:
-            at, piece_ids = came[at]
+        """Best and second best score at each position, from the pieces that the automaton finds ending there."""
+        # One place for the end of each character; the last one, which is also number -1, is the beginning.
+        best, second = [-math.inf] * len(text) + [0.0], [-math.inf] * (len(text) + 1)
+        came = [None] * len(text)
+        for end, piece in self.automaton.iter(text):
+            size, score, _ = piece
+            through = best[end - size] + score
+            if through > best[end]:
+                other = second[end - size] + score
+                second[end] = other if other > best[end] else best[end]
+                best[end], came[end] = through, piece
+            elif through > second[end]:
+                second[end] = through
+        at, ids = len(text) - 1, []
+        while at >= 0:
+            size, _, piece_ids = came[at]
             ids.append(piece_ids)
-        return best[-1], b"".join(reversed(ids)), best[-1] - second[-1]
+            at -= size
+        ids.reverse()
+        return best[-2], b"".join(ids), best[-2] - second[-2]
 
-    def encode(self, text: str, n_best: int) -> list[Path_]:
-        """The ``n_best`` segmentations of a whole text, best first; fewer if there are no more."""
+    def encode(self, texts: Iterable[str], n_best: int) -> list[list[Path_]]:
+        """The ``n_best`` segmentations of each whole text, best first; fewer if there are no more."""
         if len(self.solved) > CACHED_STRETCHES:
             self.solved.clear()
-        stretches = self.stretch.findall(self.model.normalize(text))
-        solved = list(map(self._solve, stretches))
-        total = math.fsum(s[0] for s in solved)
-        parts = [s[1] for s in solved]
+        cut = [self.stretch.findall(self.model.normalize(text)) for text in texts]
+        self._solve(set().union(*cut) - self.solved.keys())
+        return [self._combine(stretches, n_best) for stretches in cut]
+
+    def _combine(self, stretches: list[str], n_best: int) -> list[Path_]:
+        solved = [self.solved[s] for s in stretches]
+        scores, best, losses = zip(*solved) if solved else ((), (), ())
+        total, parts = math.fsum(scores), list(best)
         # Changing one of the n-1 cheapest stretches already gives n-1 alternatives, so no other one is needed.
-        losses = [s[2] for s in solved]
         open_ = [i for i in heapq.nsmallest(n_best - 1, range(len(losses)), key=losses.__getitem__) if losses[i] < math.inf]
         choices = [list(islice(self.paths(stretches[i]), n_best)) for i in open_]
         ranked = heapq.nsmallest(
@@ -190,6 +250,18 @@ def _model(path: str | None) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
 
 
+def _groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in groups of limited size; a longer text is a group alone."""
+    first = characters = 0
+    for row, size in enumerate(pc.fill_null(pc.utf8_length(batch[1]), 0).to_pylist()):
+        if row > first and (row - first == OUT_ROWS or characters + size > OUT_CHARACTERS):
+            yield batch.slice(first, row - first)
+            first, characters = row, 0
+        characters += size
+    if batch.num_rows:
+        yield batch.slice(first)
+
+
 def encode(
     docs: DataFrame, n_best: int = 3, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -209,12 +281,12 @@ def encode(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = _segmenter(spec.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, OUT_ROWS):
-                part = batch.slice(at, OUT_ROWS)
+            for part in _groups(batch):
+                found = segmenter.encode((text.as_py() or "" for text in part[1]), n_best)
                 rows = [
-                    (part[0][i].as_py(), rank, score, len(ids) // 4, ids)
-                    for i in range(part.num_rows)
-                    for rank, (score, ids) in enumerate(segmenter.encode(part[1][i].as_py() or "", n_best), 1)
+                    (doc_id.as_py(), rank, score, len(ids) // 4, ids)
+                    for doc_id, paths in zip(part[0], found)
+                    for rank, (score, ids) in enumerate(paths, 1)
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds.types)], schema=kinds)
 
