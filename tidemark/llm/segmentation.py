@@ -28,7 +28,6 @@ from pathlib import Path
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -38,10 +37,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 SPACE = "▁"
-CACHED_STRETCHES = 300_000
+CACHED_STRETCHES = 100_000
 SHORT = 64  # characters of a stretch that is solved side by side with others
-OUT_ROWS = 500
-OUT_CHARACTERS = 2_000_000
+OUT_ROWS = 200
+OUT_CHARACTERS = 500_000
 
 Path_ = tuple[float, bytes]  # score, piece ids as little-endian unsigned 32-bit numbers
 
@@ -189,7 +188,7 @@ class Segmenter:
             at = at[~is_begin[at]]
         ids = self.ids[came[is_cut]].tobytes()
         upto = (4 * np.cumsum(is_cut)[last]).tolist()
-        for text, low, high, score, loss in zip(texts, [0, *upto], upto, best[last].tolist(), (best - second)[last].tolist()):
+        for text, low, high, score, loss in zip(texts, [0, *upto], upto, best[last].tolist(), (best[last] - second[last]).tolist()):
             self.solved[text] = score, ids[low:high], loss
 
     def _viterbi(self, text: str) -> tuple[float, bytes, float]:
@@ -313,10 +312,10 @@ def decode(segmented: DataFrame, ids: Column, model_file: str | None = None) ->
     prefix = b" " if model.normalize("a").startswith(SPACE) or model.encode("a", out_type=str)[0][0] == SPACE else b""
     texts = segmented.sparkSession.sparkContext.broadcast(_piece_texts(model))
 
-    @F.pandas_udf("string")
-    def decoded(column: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def decoded(column: pa.Array) -> pa.Array:
         text_of = texts.value.__getitem__
-        joined = (None if v is None else b"".join(map(text_of, memoryview(v).cast("I"))) for v in column)
-        return pd.Series([None if t is None else t.removeprefix(prefix).decode(errors="replace") for t in joined], dtype=object)
+        pieces = (None if not v.is_valid else map(text_of, memoryview(v.as_buffer()).cast("B").cast("I")) for v in column)
+        return pa.array((p and b"".join(p).removeprefix(prefix).decode(errors="replace") for p in pieces), pa.string())
 
     return decoded(ids)
