@@ -131,7 +131,8 @@ def test_side_by_side_pass_equals_single_pass(segmenter):
 
 
 def test_segmentation_round_trip(make_docs, odd_rows):
-    found = segmentation.encode(make_docs(odd_rows), n_best=2)
+    found = segmentation.encode(make_docs(odd_rows), n_best=2, with_text=True)
+    assert found.where(~F.col("decoded").eqNullSafe(segmentation.decode(found, F.col("ids")))).count() == 0
     back = found.where("rank = 1").select("doc_id", segmentation.decode(found, F.col("ids")).alias("text")).collect()
     assert sorted((r.doc_id or 0, r.text) for r in back) == sorted((i or 0, t or "") for i, t in odd_rows)
     assert segmentation.encode(make_docs([])).count() == 0

@@ -29,9 +29,9 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def segmentations(spark: SparkSession, tables: str) -> DataFrame:
     """The three best ways to cut each document into pieces, with checksums of the pieces and of the text they decode to."""
     docs = _table(spark, tables, "documents")
-    found = segmentation.encode(docs.select("doc_id", "text"))
-    text = segmentation.decode(found, F.col("ids"))
-    return found.select("doc_id", "rank", "score", "n_pieces", F.crc32("ids").alias("ids_crc32"), F.crc32(text).alias("text_crc32"))
+    found = segmentation.encode(docs.select("doc_id", "text"), with_text=True)
+    sums = F.crc32("ids").alias("ids_crc32"), F.crc32("decoded").alias("text_crc32")
+    return found.select("doc_id", "rank", "score", "n_pieces", *sums)
 
 
 def secret_findings(spark: SparkSession, tables: str) -> DataFrame:

@@ -245,6 +245,32 @@ def _segmenter(spec: bytes) -> Segmenter:
     return Segmenter(spec)
 
 
+class Joiner:
+    """The text that piece ids stand for, without the space that encoding puts before the first word."""
+
+    def __init__(self, spec: bytes):
+        model = sentencepiece.SentencePieceProcessor(model_proto=spec)
+        every = range(model.get_piece_size())
+        self.texts = [model.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
+        for i in every:
+            if model.is_byte(i):
+                self.texts[i] = bytes([int(model.id_to_piece(i)[3:5], 16)])
+            elif model.is_control(i):
+                self.texts[i] = b""
+            elif model.is_unknown(i):
+                self.texts[i] = " \u2047 ".encode()
+        self.prefix = b" " if model.normalize("a").startswith(SPACE) or model.encode("a", out_type=str)[0][0] == SPACE else b""
+
+    def join(self, ids: bytes) -> str:
+        text = b"".join(map(self.texts.__getitem__, memoryview(ids).cast("I")))
+        return text.removeprefix(self.prefix).decode(errors="replace")
+
+
+@lru_cache(maxsize=1)
+def _joiner(spec: bytes) -> Joiner:
+    return Joiner(spec)
+
+
 def _model(path: str | None) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
 
@@ -262,28 +288,34 @@ def _groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def encode(
-    docs: DataFrame, n_best: int = 3, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    n_best: int = 3,
+    model_file: str | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    with_text: bool = False,
 ) -> DataFrame:
     """One row per document and segmentation: the id, ``rank`` from 1, ``score`` (log-probability), ``n_pieces`` and ``ids``.
 
     ``ids`` holds the piece ids as little-endian unsigned 32-bit numbers.
-    ``model_file`` defaults to the vocabulary in the folder that the
+    ``with_text`` adds ``decoded``, the text that the pieces stand for, made in
+    the same pass.  ``model_file`` defaults to the vocabulary in the folder that the
     environment variable ``TOKENIZER_DIR`` names.
     """
     spec = docs.sparkSession.sparkContext.broadcast(_model(model_file))
     schema = StructType([
         StructField(id_col, docs.schema[id_col].dataType),
-        *StructType.fromDDL("rank int, score double, n_pieces long, ids binary"),
+        *StructType.fromDDL("rank int, score double, n_pieces long, ids binary" + ", decoded string" * with_text),
     ])
     kinds = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = _segmenter(spec.value)
+        segmenter, join = _segmenter(spec.value), _joiner(spec.value).join
         for batch in batches:
             for part in _groups(batch):
                 found = segmenter.encode((text.as_py() or "" for text in part[1]), n_best)
                 rows = [
-                    (doc_id.as_py(), rank, score, len(ids) // 4, ids)
+                    (doc_id.as_py(), rank, score, len(ids) // 4, ids, *([join(ids)] if with_text else []))
                     for doc_id, paths in zip(part[0], found)
                     for rank, (score, ids) in enumerate(paths, 1)
                 ]
@@ -292,30 +324,13 @@ def encode(
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)
 
 
-def _piece_texts(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
-    """The bytes that each piece stands for."""
-    every = range(model.get_piece_size())
-    texts = [model.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
-    for i in every:
-        if model.is_byte(i):
-            texts[i] = bytes([int(model.id_to_piece(i)[3:5], 16)])
-        elif model.is_control(i):
-            texts[i] = b""
-        elif model.is_unknown(i):
-            texts[i] = " \u2047 ".encode()
-    return texts
-
-
 def decode(segmented: DataFrame, ids: Column, model_file: str | None = None) -> Column:
-    """The text that a column of piece ids stands for, without the space that encoding puts before the first word."""
-    model = sentencepiece.SentencePieceProcessor(model_proto=_model(model_file))
-    prefix = b" " if model.normalize("a").startswith(SPACE) or model.encode("a", out_type=str)[0][0] == SPACE else b""
-    texts = segmented.sparkSession.sparkContext.broadcast(_piece_texts(model))
+    """The text that a column of piece ids stands for; null for null."""
+    spec = segmented.sparkSession.sparkContext.broadcast(_model(model_file))
 
     @F.arrow_udf("string")
     def decoded(column: pa.Array) -> pa.Array:
-        text_of = texts.value.__getitem__
-        pieces = (None if not v.is_valid else map(text_of, memoryview(v.as_buffer()).cast("B").cast("I")) for v in column)
-        return pa.array((p and b"".join(p).removeprefix(prefix).decode(errors="replace") for p in pieces), pa.string())
+        join = _joiner(spec.value).join
+        return pa.array((join(v.as_py()) if v.is_valid else None for v in column), pa.string())
 
     return decoded(ids)
