@@ -276,3 +276,28 @@ def test_failure_streaks_break_on_retries_and_prefer_the_earliest_tie(spark):
     assert (got["J"]["runs"], got["J"]["failed_runs"], got["J"]["longest_streak"]) == (11, 8, 3)
     assert got["J"]["streak_start"] == dt.datetime(2025, 7, 1, 1, 4, 0)
     assert (got["K"]["longest_streak"], got["K"]["streak_start"]) == (0, None)
+
+
+def test_read_source_refuses_to_rename_missing_columns(spark, tmp_path):
+    from tidemark.sources import read_source
+
+    path = str(tmp_path / "t")
+    spark.range(3).write.parquet(path)
+    assert read_source(spark, path, query="SELECT id FROM {source} WHERE id > 0", rename={"id": "n"}).count() == 2
+    with pytest.raises(ValueError, match="absent"):
+        read_source(spark, path, rename={"absent": "n"})
+
+
+def test_failed_step_belongs_to_the_next_outcome_across_blocks(spark):
+    # made-up runs: steps 3 and 4 and their outcome 27 lie in different blocks of ten ids; 28 has no steps
+    rows = [(1, 1, 0), (2, 0, 1), (3, 1, 2), (4, 1, 0), (27, 0, 0), (28, 0, 0), (29, 1, 0)]
+    history = spark.createDataFrame(
+        [("s", i, "j", step, f"step {i}", f"text {i}", status, 20240229, 235960 if i == 28 else 1) for i, step, status in rows],
+        "server_name string, instance_id bigint, job_id string, step_id int, step_name string, message string, "
+        "run_status int, run_date int, run_time int",
+    )
+    jobs = spark.createDataFrame([], "server_name string, job_id string, name string")
+    found = {r.instance_id: r for r in J.failed_run_diagnosis(history.union(history), jobs, block=10).collect()}
+    assert found.keys() == {27, 28}
+    assert (found[27].message, found[27].retries, found[27].start_time) == ("text 4", 1, dt.datetime(2024, 2, 29, 0, 0, 1))
+    assert (found[28].message, found[28].retries, found[28].start_time, found[28].job_name) == (None, 0, None, None)

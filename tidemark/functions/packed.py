@@ -65,7 +65,7 @@ def packed_timestamp(packed_date_col: Column | str, packed_time_col: Column | st
     p = _col(packed_date_col)
     y, mo, d = date_parts(p)
     h, mi, s = time_parts(packed_time_col)
-    ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
+    ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, F.when(s < 60, s))  # second 60 would count as the next minute
     return F.when(p.isNull() | (p == 0), F.lit(None).cast("timestamp_ntz")).otherwise(ts)
 
 

@@ -401,14 +401,18 @@ def shift_assignment(history: DataFrame) -> DataFrame:
     return runs.select(*RUN_KEY, "run_time", shift.alias("shift"), F.concat(F.lit("Shift "), shift.cast("string")).alias("shift_name"))
 
 
+def status_name(code: str) -> Column:
+    """Name of a run status; NULL for an unknown code."""
+    return F.element_at(F.create_map(*[x for k, v in STATUS_NAMES.items() for x in (F.lit(k), F.lit(v))]), F.col(code))
+
+
 def run_facts(history: DataFrame, jobs: DataFrame) -> DataFrame:
     """Job outcomes as the monitoring model's run fact: job, category, status, date and time keys, shift."""
     runs = _run_seconds(history)
     names = jobs.select(*JOB_KEY, F.col("name").alias("job_name"), "category_name")
-    status = F.element_at(F.create_map(*[x for k, v in STATUS_NAMES.items() for x in (F.lit(k), F.lit(v))]), F.col("run_status"))
     return runs.join(names, JOB_KEY, "left").select(
         *RUN_KEY, "job_id", "job_name", "category_name", "run_status",
-        status.alias("status_name"),
+        status_name("run_status").alias("status_name"),
         "start_time", "end_time", F.col("seconds").alias("duration_seconds"),
         F.col("run_date").alias("date_key"), F.col("run_time").alias("time_key"),
         shift_of(seconds_of_day("run_time")).alias("shift"),
@@ -440,3 +444,80 @@ def failure_streaks(history: DataFrame) -> DataFrame:
         *JOB_KEY, "runs", "failed_runs",
         F.coalesce("longest_streak", F.lit(0)).cast("long").alias("longest_streak"), "streak_start",
     )
+
+
+def run_status_counts(history: DataFrame) -> DataFrame:
+    """Job runs per server and status in each year, quarter, month, day and hour in which they start.
+
+    The runs are counted by hour first; the wider periods add up these counts.
+    """
+    runs = distinct_runs(history, ["run_status", "run_date", "run_time"])
+    hour = F.date_trunc("hour", packed_timestamp("run_date", "run_time")).cast("timestamp_ntz")
+    hourly = runs.groupBy("server_name", "run_status", hour.alias("_hour")).agg(F.count(F.lit(1)).alias("_runs"))
+    periods = [
+        F.struct(F.lit(g).alias("grain"), F.date_trunc(g, "_hour").cast("timestamp_ntz").alias("period_start"))
+        for g in ("year", "quarter", "month", "day", "hour")
+    ]
+    return (
+        hourly.select("server_name", "run_status", "_runs", F.inline(F.array(*periods)))
+        .groupBy("server_name", "run_status", "grain", "period_start")
+        .agg(F.sum("_runs").alias("runs"))
+        .select("server_name", "run_status", status_name("run_status").alias("status_name"), "grain", "period_start", "runs")
+    )
+
+
+def failed_run_diagnosis(history: DataFrame, jobs: DataFrame, block: int = 100_000) -> DataFrame:
+    """Each failed run with the last step that failed in it, that step's message, and the retries before.
+
+    Steps are logged before the outcome of their run, so a step belongs to the
+    next outcome of its job.  That outcome is looked up inside blocks of
+    instance ids, and across blocks from one row per block, so no task sorts
+    the whole history of a busy job.  Messages are read for failed steps only.
+    """
+    cols = [*RUN_KEY, "job_id", "step_id", "run_status", "run_date", "run_time"]
+    rows = collapse_copies(history.select(*cols)).withColumn("_block", F.floor(F.col("instance_id") / block))
+    outcome = F.when(F.col("step_id") == 0, F.col("instance_id"))
+    up_to_here = Window.partitionBy(*JOB_KEY, "_block").orderBy(F.desc("instance_id")).rowsBetween(Window.unboundedPreceding, 0)
+    later_blocks = Window.partitionBy(*JOB_KEY).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*JOB_KEY, "_block").agg(F.min(outcome).alias("_first")).select(
+        *JOB_KEY, "_block", F.last("_first", ignorenulls=True).over(later_blocks).alias("_later")
+    )
+    run = F.coalesce(F.last(outcome, ignorenulls=True).over(up_to_here), F.col("_later"))
+    is_step = F.col("step_id") > 0
+    runs = (
+        rows.join(blocks, [*JOB_KEY, "_block"])
+        .withColumn("_run", run)
+        .groupBy("server_name", F.col("_run").alias("instance_id"), "job_id")
+        .agg(
+            F.max(F.when(~is_step, F.col("run_status"))).alias("_status"),
+            F.max(F.when(~is_step, packed_timestamp("run_date", "run_time"))).alias("start_time"),
+            F.max(F.when(is_step & (F.col("run_status") == 0), F.col("instance_id"))).alias("_failed"),
+            F.count_if(is_step & (F.col("run_status") == 2)).alias("retries"),
+        )
+        .where("_status = 0")
+    )
+    failed_steps = collapse_copies(
+        history.where(is_step & (F.col("run_status") == 0)).select(
+            "server_name", F.col("instance_id").alias("_failed"),
+            F.col("step_id").alias("failed_step_id"), F.col("step_name").alias("failed_step_name"), "message",
+        )
+    )
+    names = jobs.select(*JOB_KEY, F.col("name").alias("job_name"))
+    return runs.join(failed_steps, ["server_name", "_failed"], "left").join(names, JOB_KEY, "left").select(
+        *RUN_KEY, "job_id", "job_name", "start_time", "failed_step_id", "failed_step_name", "message", "retries"
+    )
+
+
+def alert_response_lag(pulls: DataFrame) -> DataFrame:
+    """Seconds from each alert's last occurrence to its last response, by its latest pull; alerts that never occurred have no row."""
+    kept = ["server_name", "name", "last_occurrence_date", "last_occurrence_time", "last_response_date", "last_response_time"]
+    latest = pulls.groupBy("alert_key").agg(F.max_by(F.struct(*kept), F.struct("collected_at", "pull_id")).alias("_p"))
+    occurred = packed_timestamp("last_occurrence_date", "last_occurrence_time")
+    answered = packed_timestamp("last_response_date", "last_response_time")
+    return (
+        latest.select("alert_key", "_p.*")
+        .select("alert_key", "server_name", "name", occurred.alias("last_occurrence"), answered.alias("last_response"))
+        .where("last_occurrence IS NOT NULL")
+        .withColumn("lag_seconds", F.timestamp_diff("SECOND", "last_occurrence", "last_response"))
+        .withColumn("never_answered", F.col("last_response").isNull())
+    )

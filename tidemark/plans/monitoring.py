@@ -188,3 +188,18 @@ def monitoring_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = output_path(spark, "monitoring_runs")
     materialize_all({**{output_path(spark, name): df for name, df in dims.items()}, target: runs})
     return read_written(spark, target, runs.schema)
+
+
+def run_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of job runs per server and status in each year, quarter, month, day and hour."""
+    return J.run_status_counts(_t(spark, tables_dir, "job_history"))
+
+
+def failed_run_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every failed job run: the step that broke it, its message and the retries made before."""
+    return J.failed_run_diagnosis(_t(spark, tables_dir, "job_history"), _t(spark, tables_dir, "agent_jobs"))
+
+
+def alert_response_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per alert, the time from its last occurrence to its last response, and whether it was never answered."""
+    return J.alert_response_lag(_t(spark, tables_dir, "alert_pulls"))

@@ -332,3 +332,31 @@ def sales_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = sales_monthly_report_frame(spark, tables_dir)
     materialize(report, target, "overwrite")
     return read_written(spark, target, report.schema)
+
+
+def prior_quarter_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales beside the same day number three months earlier (NULL when it does not exist)."""
+    d = _prior_same_day(sales_days(spark, tables_dir), 3, "pq")
+    return _amount(d).select("currency", "date", "amount", F.col("pq").cast(TI.MONEY).alias("pq"))
+
+
+SALES_TOTALS_SCHEMA = "date_role string, date date, currency string, amount decimal(28,2), quantity bigint, lines bigint"
+
+
+def sales_totals_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store daily totals per currency by order, due and ship date; each run replaces the table.
+
+    Lines not shipped yet stand under the ship role without a date.
+    """
+    roles = {"order": "order_date", "due": "due_date", "ship": "ship_date"}
+    lines = read_table(spark, tables_dir, "invoice_lines")
+    lines = collapse_copies(lines.select("line_id", "currency", "amount", "order_qty", *roles.values()))
+    dated = F.inline(F.array(*[F.struct(F.lit(r).alias("date_role"), F.col(c).alias("date")) for r, c in roles.items()]))
+    totals = lines.select("currency", "amount", "order_qty", dated).groupBy("date_role", "date", "currency").agg(
+        F.sum("amount").cast(TI.MONEY).alias("amount"),
+        F.sum("order_qty").alias("quantity"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    target = output_path(spark, "sales_totals")
+    materialize(totals, target)
+    return read_written(spark, target, SALES_TOTALS_SCHEMA)

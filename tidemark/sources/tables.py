@@ -69,6 +69,11 @@ SCHEMAS: dict[str, str] = {
         "is_computed boolean, is_ansi_padded boolean, default_name string, default_definition string, "
         "description string"
     ),
+    "alert_pulls": (
+        "pull_id bigint, alert_key bigint, server_name string, name string, occurrence_count int, "
+        "last_occurrence_date int, last_occurrence_time int, last_response_date int, last_response_time int, "
+        "collected_at timestamp"
+    ),
     "foreign_key_columns": (
         "constraint_object_id bigint, constraint_name string, constraint_column_id int, "
         "parent_object_id bigint, parent_column_id int, referenced_object_id bigint, "
@@ -105,7 +110,9 @@ def read_source(
 
     ``location`` is a path for file formats or a JDBC URL with ``fmt="jdbc"``;
     with JDBC, ``query`` is pushed down to the database as a subquery so the
-    filtering happens at the source.
+    filtering happens at the source.  For files, ``query`` is a statement that
+    names their rows ``{source}``.  Renaming a column that is not there is an
+    error.
     """
     reader = spark.read.format(fmt)
     if schema:
@@ -118,6 +125,10 @@ def read_source(
         df = reader.load()
     else:
         df = reader.load(location)
+        df = spark.sql(query, source=df) if query else df
+    missing = set(rename or {}) - set(df.columns)
+    if missing:
+        raise ValueError(f"no such columns to rename: {', '.join(sorted(missing))}")
     if rename:
         df = df.withColumnsRenamed(rename)
     if types:
