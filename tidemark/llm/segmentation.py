@@ -37,10 +37,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 SPACE = "▁"
-CACHED_STRETCHES = 100_000
+CACHED_STRETCHES = 200_000
 SHORT = 64  # characters of a stretch that is solved side by side with others
-OUT_ROWS = 200
-OUT_CHARACTERS = 500_000
+OUT_ROWS = 500
+OUT_CHARACTERS = 1_500_000
 
 Path_ = tuple[float, bytes]  # score, piece ids as little-endian unsigned 32-bit numbers
 
