@@ -74,6 +74,21 @@ def test_secrets(make_docs):
     assert secrets.train(secrets.labelled_findings(make_docs([]), [])) == [0.0]
 
 
+def test_secrets_are_learned_from_findings_with_equal_signs(make_docs):
+    # Invented numbers and keys; all numbers have the same signs, and so have all keys.
+    rows = [(i, f"card 4000{i:012d} was used") for i in range(3000)]
+    docs = make_docs(rows + [(i, f'token = "{i}abcdefabcdefabcdef"') for i in range(5000, 8000)])
+    labelled = secrets.labelled_findings(docs, [])
+    forest = secrets.train(labelled, per_class=40)
+    found = secrets.scan(docs, forest, [])
+    assert found.where("is_secret <> (doc_id >= 5000)").count() == 0
+
+
+def test_language_sample_takes_some_of_many_equal_texts(make_docs):
+    model = language.train(make_docs([(i, "the same text") for i in range(2000)], "en"), per_language=100)
+    assert model.languages == ("en",)
+
+
 def test_license_notices(make_docs):
     texts = {
         1: "Licensed under the Apache License, Version 2.0.",

@@ -127,9 +127,12 @@ def freeze(counts: pd.DataFrame, min_context: int = 20) -> Model:
     return Model(languages, symbols, states, np.ascontiguousarray(-np.log2(chances).T, np.float32))
 
 
-def train(texts: DataFrame, lang_col: str = "lang", text_col: str = "text", per_language: int = 1000) -> Model:
+def train(
+    texts: DataFrame, lang_col: str = "lang", text_col: str = "text", per_language: int = 1000, id_col: str = "doc_id"
+) -> Model:
     """Fit the context trees to about ``per_language`` whole texts of each language."""
-    sample = sample_per_class(texts.where(F.col(text_col).isNotNull()), lang_col, F.col(text_col), per_language)
+    row = F.struct(id_col, text_col)
+    sample = sample_per_class(texts.where(F.col(text_col).isNotNull()), lang_col, row, per_language)
     return freeze(count_grams(sample, lang_col, text_col).toPandas())
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 def sample_per_class(rows: DataFrame, class_col: str, key: Column, per_class: int) -> DataFrame:
     """About ``per_class`` rows of each class, or all of a smaller one; rows without a class are left out.
 
-    Rows are chosen by a hash of ``key``, so a rerun chooses the same ones.
+    Rows are chosen by a hash of ``key``, so a rerun chooses the same ones.  The
+    key must tell rows apart: those that share it are taken or left out together.
     """
     rows = rows.where(F.col(class_col).isNotNull())
     counts = rows.groupBy(class_col).count().collect()

@@ -89,10 +89,16 @@ def weak_labels(candidate: Column, before: Column) -> Column:
     return F.when(before.rlike(ASSIGNED), 1).when(candidate.rlike(HARMLESS), 0).cast("double")
 
 
-def labelled_findings(docs: DataFrame, words: list[str], text_col: str = "text") -> DataFrame:
-    """The weakly labelled findings of all documents: ``label`` and ``signs``."""
-    found = docs.select(F.explode(findings(F.col(text_col), words)).alias("f"))
-    rows = found.select(weak_labels(F.col("f.candidate"), F.col("f.before")).alias("label"), "f.signs")
+def labelled_findings(docs: DataFrame, words: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The weakly labelled findings of all documents: ``label``, ``signs`` and ``finding``, a hash of where it stands."""
+    found = docs.select(
+        F.xxhash64(id_col, text_col).alias("document"), F.posexplode(findings(F.col(text_col), words)).alias("place", "f")
+    )
+    rows = found.select(
+        weak_labels(F.col("f.candidate"), F.col("f.before")).alias("label"),
+        "f.signs",
+        F.xxhash64("document", "place").alias("finding"),
+    )
     return rows.where("label is not null")
 
 
@@ -116,11 +122,12 @@ def _read_trees(description: str) -> Iterator[Tree]:
 def train(labelled: DataFrame, per_class: int = 5000, trees: int = 20, depth: int = 5) -> list[Tree]:
     """Fit the forest to about ``per_class`` findings of each label (1: secret, 0: harmless).
 
+    Findings are drawn one by one, as many share the same signs.
     With labels of one kind only there is nothing to tell apart: that label is
     everyone's verdict.  Without any, nothing counts as a secret.
     """
-    rows = cut_lineage(labelled.select("label", "signs"))
-    sample = sample_per_class(rows, "label", F.struct("signs"), per_class)
+    rows = cut_lineage(labelled.select("label", "signs", "finding"))
+    sample = sample_per_class(rows, "label", F.col("finding"), per_class)
     labels = [row.label for row in sample.select("label").distinct().collect()]
     if len(labels) < 2:
         return labels or [0.0]
