@@ -60,6 +60,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert nothing.score(b"any") == 0.5
 
 
+def test_toxicity_scores_do_not_depend_on_the_sampling_share(spark):
+    rng = np.random.default_rng(4)
+    words = ["".join(rng.choice(list("abcdefghij"), 7)) for _ in range(200)]
+    # Made-up texts: a tenth is toxic, but half of those say nothing that tells.
+    tail = lambda i: " dreadful insulting" if i % 20 == 0 else ""
+    rows = [(" ".join(rng.choice(words, 40)) + tail(i), int(i % 10 == 0)) for i in range(6000)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, label int"), per_class=600)
+    scores = [model.score(text.encode()) for text, label in rows if not label]
+    assert 0.03 < np.mean(scores) < 0.08
+
+
 def test_secrets(make_docs):
     key = lambda i: f"{i * 7919:08x}" * 4  # invented, not a key of anything
     rows = [(i, f'write token = "{key(i)}" here, host{i}.mail.example.com and 4000{i:012d}') for i in range(1, 60)]

@@ -90,7 +90,8 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     chosen = sample_per_class(labels, "label", F.col("doc_id"), LABELLED_PER_CLASS)
     # At most about twice LABELLED_PER_CLASS ids, so they fit a broadcast.
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    model = toxicity.train(labelled, per_class=LABELLED_PER_CLASS)
+    # All of them are used: the share that each stands for is known from the ids.
+    model = toxicity.train(labelled, per_class=2 * LABELLED_PER_CLASS, weight_col="weight")
     scored = docs.select("doc_id", _held_out().alias("held_out"), toxicity.score(docs, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

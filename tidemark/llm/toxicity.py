@@ -124,13 +124,14 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(self.features(data) @ self.weights, -30, 30))))
 
 
-def calibrate(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Weights of a logistic regression, by Newton's method."""
+def calibrate(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+    """Weights of a logistic regression, by Newton's method; each row stands for as many texts as ``counts`` says."""
+    counts = counts / counts.mean()
     weights = np.zeros(features.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        slope = features.T @ (labels - p) - ridge * weights
-        curve = (features * (p * (1 - p))[:, None]).T @ features + ridge * np.eye(len(weights))
+        slope = features.T @ (counts * (labels - p)) - ridge * weights
+        curve = (features * (counts * p * (1 - p))[:, None]).T @ features + ridge * np.eye(len(weights))
         step = np.linalg.solve(curve, slope)
         weights += step
         if np.abs(step).max() < 1e-6:
@@ -138,15 +139,26 @@ def calibrate(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> n
     return weights
 
 
-def train(texts: DataFrame, label_col: str = "label", text_col: str = "text", per_class: int = 5000) -> Model:
+def train(
+    texts: DataFrame,
+    label_col: str = "label",
+    text_col: str = "text",
+    per_class: int = 5000,
+    weight_col: str | None = None,
+) -> Model:
     """Fit a model to about ``per_class`` whole texts of each class (labels 0 and 1).
 
-    Half of them build the dictionaries, the other half calibrate.  Null texts
+    Half of them build the dictionaries, the other half calibrate.  There each
+    text counts for all those of its class that the sample left out, so scores
+    mean the same however many texts there are.  If ``texts`` is itself such a
+    sample, ``weight_col`` says how many texts each row stands for.  Null texts
     count as empty.  With no labelled text at all every score is 0.5; with one
     class only, scores lean towards it.
     """
     labelled = texts.select(
-        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), F.col(label_col).cast("long").alias("label")
+        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
+        F.col(label_col).cast("long").alias("label"),
+        (F.col(weight_col) if weight_col else F.lit(1.0)).alias("given"),
     )
     sample = sample_per_class(labelled, "label", F.col("text"), per_class)
     half = F.pmod(F.xxhash64(F.lit("half"), "text"), F.lit(2))
@@ -154,11 +166,12 @@ def train(texts: DataFrame, label_col: str = "label", text_col: str = "text", pe
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "features": [model.features(t) for t in batch["text"]]})
+            features = [model.features(t) for t in batch["text"]]
+            yield pd.DataFrame({"label": batch["label"], "n": batch["given"] * batch["weight"], "features": features})
 
-    rows = sample.where(half == 1).mapInPandas(run, "label long, features array<double>").toPandas()
+    rows = sample.where(half == 1).mapInPandas(run, "label long, n double, features array<double>").toPandas()
     if len(rows):
-        model.weights = calibrate(np.stack(rows["features"]), rows["label"].to_numpy(float))
+        model.weights = calibrate(np.stack(rows["features"]), rows["label"].to_numpy(float), rows["n"].to_numpy())
     return model
 
 
