@@ -119,6 +119,17 @@ def test_license_notices(make_docs):
     assert found[4].n_words == 0 and found[7].n_words == 50_004
 
 
+def test_license_notices_need_their_words_in_order(make_docs):
+    texts = {
+        1: "ratings 4.0 4.0 4.0 4.0 4.0 4.0 4.0",
+        2: "2.0 " * 9,
+        3: "4.0 4.0 licensed under CC BY-NC 4.0 4.0 4.0",
+        4: "version 2 0 license version apache license the apache under the licensed under",
+    }
+    found = {r.doc_id: [p.label for p in r.places if not p.exact] for r in licenses.find_notices(make_docs(texts.items())).collect()}
+    assert found == {1: [], 2: [], 3: ["cc-by-nc-4.0"], 4: []}
+
+
 @pytest.fixture(scope="module")
 def segmenter():
     return segmentation.Segmenter(segmentation._model(None))

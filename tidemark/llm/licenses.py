@@ -3,9 +3,11 @@
 Every pair of consecutive words of a text is joined with the places where a
 notice has the same pair.  Pairs that agree on where the notice would start
 (text position minus notice position: a diagonal) vote for it.  Neighbouring
-diagonals are merged, so a word added or left out does not split a notice, and
-a place counts if enough of the notice's pairs are there.  Exact phrases need
-all their pairs on a single diagonal.
+diagonals are merged, so a word added or left out does not split a notice.  Then
+the place is verified: it counts if enough of the notice's pairs stand there in
+the notice's order, each counted once, and none of the words is missing that
+tell the notice from others.  Exact phrases need all their pairs on a single
+diagonal.
 
 Words are runs of ASCII letters and digits and of characters beyond ASCII, with
 A-Z lower-cased.  Null and empty texts have no words and no notices.  Each row
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,10 +29,46 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Notice:
+    """A wording; ``a|b`` stands for either word.
+
+    Words in capitals tell it from other notices, so none of them may be
+    missing, and words joined by ``+`` must follow each other.
+    """
+
     label: str
     words: str
     exact: bool = False
 
+    @property
+    def slots(self) -> list[list[str]]:
+        """The words that may stand at each place."""
+        return [slot.lower().split("|") for slot in self.words.replace("+", " ").split()]
+
+    @property
+    def telling(self) -> list[bool]:
+        return [slot.isupper() for slot in self.words.replace("+", " ").split()]
+
+    @property
+    def needed(self) -> list[list[int]]:
+        """Groups of word pairs of which at least one must be found."""
+        last = len(self.slots) - 2
+        groups = [[at for at in (i - 1, i) if 0 <= at <= last] for i, tells in enumerate(self.telling) if tells]
+        ends = [word.count("+") for word in self.words.split()]
+        joined = [sum(ends[:i]) + i + k for i, n in enumerate(ends) for k in range(n)]
+        return groups + [[at] for at in joined]
+
+    def anchors(self, min_share: float) -> set[str]:
+        """Words of which a text has at least one if it has ``min_share`` of the notice's pairs."""
+        slots, telling = self.slots, self.telling
+        order = sorted(range(len(slots)), key=lambda i: (not telling[i], -min(map(len, slots[i]))))
+        found, touched = set(), set()
+        for i in order:
+            found.update(slots[i])
+            touched.update({i - 1, i} & set(range(len(slots) - 1)))
+            if len(touched) > (1 - min_share) * (len(slots) - 1) + 1e-9:
+                break
+        return found
+
 
 #: Short phrases that must stand as they are, and wordings of common notices.
 NOTICES = (
@@ -59,17 +98,33 @@ def _pair(first: Column | str, second: Column | str) -> Column:
 def notice_pairs(docs: DataFrame, notices: Sequence[Notice]) -> DataFrame:
     """The notices' word pairs with their places; a small table that comes with the library."""
     rows = [
-        (number, notice.label, notice.exact, len(w) - 1, at, a, b)
+        (number, notice.label, notice.exact, len(slots) - 1, notice.needed, at, a, b)
         for number, notice in enumerate(notices)
-        for w in [notice.words.split()]
-        for at, (a, b) in enumerate(zip(w, w[1:]))
+        for slots in [notice.slots]
+        for at in range(len(slots) - 1)
+        for a, b in product(slots[at], slots[at + 1])
     ]
     table = docs.sparkSession.createDataFrame(
-        rows, "notice int, label string, exact boolean, n_pairs int, at int, first string, second string"
+        rows,
+        "notice int, label string, exact boolean, n_pairs int, needed array<array<int>>, at int, first string, second string",
     )
     return table.withColumn("pair", _pair("first", "second")).drop("first", "second")
 
 
+def _in_order(matches: Column) -> Column:
+    """The longest run of notice positions that rise with the text's, from structs of ``position`` and ``back`` (minus the notice's)."""
+
+    def extend(runs: Column, match: Column) -> Column:
+        # runs[k] is the run of k + 1 positions that ends first in the notice.
+        at = -match["back"]
+        shorter = F.size(F.filter(runs, lambda run: F.element_at(run, -1) < at))
+        longer = F.concat(F.coalesce(F.get(runs, shorter - 1), F.array().cast("array<int>")), F.array(at))
+        return F.concat(F.slice(runs, 1, shorter), F.array(longer), F.slice(runs, shorter + 2, F.size(runs) + 1))
+
+    runs = F.aggregate(F.array_sort(matches), F.array().cast("array<array<int>>"), extend)
+    return F.coalesce(F.get(runs, F.size(runs) - 1), F.array().cast("array<int>"))
+
+
 def find_notices(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -82,8 +137,9 @@ def find_notices(
 
     Returns the id, ``n_words`` and ``places``, an array of structs: ``label``,
     ``exact``, ``first_word`` (where the notice starts) and ``share``, the part
-    of its word pairs found there.  A place needs ``min_share`` of them, on
-    diagonals at most ``slack`` words apart; an exact phrase needs all.
+    of its word pairs found there in order.  A place needs ``min_share`` of
+    them, on diagonals at most ``slack`` words apart; an exact phrase needs all.
+    Where several wordings of one label overlap, the best counts.
     """
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), words(F.col(text_col)).alias("words")
@@ -91,33 +147,56 @@ def find_notices(
     pairs = F.transform(
         F.sequence(F.lit(0), F.size("words") - 2), lambda i: _pair(F.get("words", i), F.get("words", i + 1))
     )
+    anchors = sorted(set().union(*(n.anchors(1.0 if n.exact else min_share) for n in notices)))
+    promising = (F.size("words") > 1) & F.arrays_overlap("words", F.array(*map(F.lit, anchors)))
     rolled = rows.select(
         "row",
         "id",
         F.size("words").alias("n_words"),
-        F.posexplode_outer(F.when(F.size("words") > 1, pairs)).alias("position", "pair"),
+        F.posexplode_outer(F.when(promising, pairs)).alias("position", "pair"),
     )
     # The first pair stays even without a match, and with it the document.
     # The notices are a list in memory, so their pairs fit a broadcast.
     met = rolled.join(F.broadcast(notice_pairs(docs, notices)), "pair", "left").where(
         "notice is not null or coalesce(position, 0) = 0"
     )
+    of_notice = "row", "id", "n_words", "notice", "label", "exact", "n_pairs", "needed"
     diagonals = (
         met.repartition("row")
-        .groupBy("row", "id", "n_words", "notice", "label", "exact", "n_pairs", (F.col("position") - F.col("at")).alias("start"))
-        .agg(F.count("*").alias("votes"))
+        .groupBy(*of_notice, (F.col("position") - F.col("at")).alias("start"))
+        .agg(F.collect_list("at").alias("found"))
     )
     by_start = Window.partitionBy("row", "notice").orderBy("start")
     apart = F.col("start") - F.lag("start").over(by_start) > F.when(F.col("exact"), 0).otherwise(slack)
+    matches = F.transform("found", lambda at: F.struct((F.col("start") + at).alias("position"), (-at).alias("back")))
     merged = (
         diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("place", F.sum("apart").over(by_start))
-        .groupBy("row", "id", "n_words", "notice", "label", "exact", "n_pairs", "place")
-        .agg(F.sum("votes").alias("votes"), F.max_by("start", F.struct("votes", -F.col("start"))).alias("first_word"))
-        .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("n_pairs")))
+        .groupBy(*of_notice, "place")
+        .agg(
+            F.flatten(F.collect_list(matches)).alias("matches"),
+            F.max_by("start", F.struct(F.size("found"), -F.col("start"))).alias("first_word"),
+        )
+    )
+    least = F.col("n_pairs") * F.when(F.col("exact"), 1.0).otherwise(min_share)
+    different = F.size(F.array_distinct(F.transform("matches", lambda m: m["back"])))
+    verified = merged.withColumn("found", F.when(different >= least, _in_order(F.col("matches")))).withColumn(
+        "enough",
+        F.coalesce(
+            (F.size("found") >= least) & F.forall("needed", lambda some: F.arrays_overlap(some, F.col("found"))), F.lit(False)
+        ),
+    )
+    by_label = Window.partitionBy("row", "enough", "label", "exact").orderBy("first_word", "notice")
+    clear = F.col("exact") | (F.col("first_word") - F.lag("first_word").over(by_label) > F.lag("n_pairs").over(by_label))
+    share = F.size("found") / F.col("n_pairs")
+    start = F.greatest("first_word", F.lit(0)).cast("long")
+    place = F.struct("label", "exact", start.alias("first_word"), share.alias("share"))
+    best = (
+        verified.withColumn("clear", F.coalesce(clear, F.lit(True)).cast("int"))
+        .withColumn("spot", F.sum("clear").over(by_label))
+        .groupBy("row", "id", "n_words", "enough", "label", "exact", "spot")
+        .agg(F.max_by(F.when(F.col("enough"), place), F.struct(share, "n_pairs", -F.col("first_word"))).alias("place"))
     )
-    enough = F.col("notice").isNotNull() & (F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(min_share))
-    place = F.struct("label", "exact", F.greatest("first_word", F.lit(0)).cast("long").alias("first_word"), "share")
-    return merged.groupBy("row", "id", "n_words").agg(F.collect_list(F.when(enough, place)).alias("places")).select(
+    return best.groupBy("row", "id", "n_words").agg(F.collect_list("place").alias("places")).select(
         F.col("id").alias(id_col), F.col("n_words").cast("long").alias("n_words"), "places"
     )
