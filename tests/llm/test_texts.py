@@ -130,6 +130,26 @@ def test_license_notices_need_their_words_in_order(make_docs):
     assert found == {1: [], 2: [], 3: ["cc-by-nc-4.0"], 4: []}
 
 
+def test_usual_wordings_of_licenses(make_docs):
+    texts = {
+        "Licensed under the MIT License": "mit",
+        "This tool is distributed under the terms of the MIT licence.": "mit",
+        "It is available under the Apache License 2.0": "apache-2.0",
+        "released under the GNU General Public License, version 2": "gpl-2.0",
+        "released under the GNU General Public License v3": "gpl-3.0",
+        "licensed under the GNU Lesser General Public License, version 2.1": "lgpl-2.1",
+        "you can change it under the terms of the GNU Affero General Public License as published by the Free Software "
+        "Foundation, version 3 of the License, or (at your option) any later version": "agpl-3.0",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "published under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa-4.0",
+        "licensed under the 3-Clause BSD License": "bsd",
+        "licensed under the terms that the buyer and the seller agree on": None,
+    }
+    found = licenses.find_notices(make_docs(enumerate(texts))).collect()
+    labels = {r.doc_id: [p.label for p in r.places if not p.exact] for r in found}
+    assert labels == {i: [label] if label else [] for i, label in enumerate(texts.values())}
+
+
 @pytest.fixture(scope="module")
 def segmenter():
     return segmentation.Segmenter(segmentation._model(None))

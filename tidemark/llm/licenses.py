@@ -16,7 +16,7 @@ is looked at on its own, so repeated rows and null ids do no harm.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
 from string import ascii_lowercase, ascii_uppercase
@@ -70,21 +70,86 @@ class Notice:
         return found
 
 
-#: Short phrases that must stand as they are, and wordings of common notices.
-NOTICES = (
+#: Short phrases that must stand as they are.
+PHRASES = (
     Notice("cc-by", "cc by", exact=True),
     Notice("gpl", "general public license", exact=True),
     Notice("reserved", "all rights reserved", exact=True),
-    Notice("apache-2.0", "licensed under the apache license version 2 0"),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    Notice("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
-    Notice("cc-by-sa-4.0", "licensed under cc by sa 4 0"),
-    Notice("gpl-3.0", "licensed under the gnu general public license version 3"),
-    Notice("mit", "released under the mit license"),
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    Notice("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
 )
 
+#: What short notices open with, and the names that follow.
+OPENINGS = (
+    "licensed|released|distributed|available|published|provided|covered|used under|by the",
+    "under|to|by the terms|conditions of the",
+)
+NAMES = (
+    ("apache-2.0", "APACHE LICENSE|LICENCE version|v 2+0"),
+    ("apache-2.0", "APACHE LICENSE|LICENCE 2+0"),
+    ("apache-2.0", "APACHE LICENSE|LICENCE+V2 0"),
+    ("apache-2.0", "APACHE+2+0 license|licence"),
+    ("mit", "MIT|EXPAT+LICENSE|LICENCE"),
+    ("isc", "ISC+LICENSE|LICENCE"),
+    ("bsd", "BSD+LICENSE|LICENCE"),
+    ("bsd", "2|3|two|three|new|revised|modified|simplified clause BSD+LICENSE|LICENCE"),
+    ("bsd", "new|revised|modified|simplified BSD+LICENSE|LICENCE"),
+    ("bsd", "BSD+2|3|TWO|THREE+CLAUSE license|licence"),
+    ("mpl-2.0", "MOZILLA PUBLIC license|licence version|v 2+0"),
+    ("mpl-2.0", "MOZILLA PUBLIC license|licence 2+0"),
+    ("epl-2.0", "ECLIPSE PUBLIC license|licence version|v 2+0"),
+    ("epl-2.0", "ECLIPSE PUBLIC license|licence 2+0"),
+)
+
+#: The GNU licences: label, name, abbreviation and version.
+GNU = (
+    ("gpl-2.0", "GNU+GENERAL public license|licence", "GPL", "2"),
+    ("gpl-3.0", "GNU+GENERAL public license|licence", "GPL", "3"),
+    ("lgpl-2.1", "GNU+LESSER+GENERAL public license|licence", "LGPL", "2+1"),
+    ("lgpl-3.0", "GNU+LESSER+GENERAL public license|licence", "LGPL", "3"),
+    ("agpl-3.0", "GNU+AFFERO+GENERAL public license|licence", "AGPL", "3"),
+)
+
+#: The Creative Commons licences: label without version, abbreviation and name.
+CREATIVE_COMMONS = (
+    ("cc-by", "CC+BY", "ATTRIBUTION"),
+    ("cc-by-sa", "CC+BY+SA", "ATTRIBUTION+SHAREALIKE"),
+    ("cc-by-nc", "CC+BY+NC", "ATTRIBUTION+NONCOMMERCIAL"),
+    ("cc-by-nd", "CC+BY+ND", "ATTRIBUTION+NODERIVATIVES|NODERIVS"),
+    ("cc-by-nc-sa", "CC+BY+NC+SA", "ATTRIBUTION+NONCOMMERCIAL+SHAREALIKE"),
+    ("cc-by-nc-nd", "CC+BY+NC+ND", "ATTRIBUTION+NONCOMMERCIAL+NODERIVATIVES|NODERIVS"),
+)
+
+#: Sentences out of licence texts and of the notices that files carry.
+PARAGRAPHS = (
+    ("apache-2.0", "licensed under the APACHE license version 2+0 the license you may not use this file except in compliance with the license"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mpl-2.0", "this source code form is subject to the terms of the MOZILLA public license v 2+0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+)
+
+
+def _notices() -> Iterator[Notice]:
+    yield from PHRASES
+    names = list(NAMES)
+    for label, name, short, version in GNU:
+        joined = f"V{version.replace('+', ' ')}"
+        names += [(label, f"{name} VERSION|V+{version}"), (label, f"{name}+{joined}"), (label, f"{short} VERSION|V+{version}")]
+        names += [(label, f"{short}+{joined}"), (label, f"{short}+{version}")]
+        published = "as published by the free software foundation either VERSION+{} of the license or at your option any later version"
+        yield Notice(label, f"under the terms of the {name} {published.format(version)}")
+    for label, short, name in CREATIVE_COMMONS:
+        yield Notice(f"{label}-4.0", f"licensed|released|distributed|available|published|provided under {short}+4 0")
+        for version in ("4", "INTERNATIONAL+4"):
+            yield Notice(f"{label}-4.0", f"under a|the CREATIVE commons {name}+{version} 0")
+    for (label, name), opening in product(names, OPENINGS):
+        yield Notice(label, f"{opening} {name}")
+    for label, words in PARAGRAPHS:
+        yield Notice(label, words)
+
+
+NOTICES = tuple(_notices())
+
 
 def words(text: Column) -> Column:
     lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
