@@ -95,6 +95,19 @@ def test_secrets_are_learned_from_findings_with_equal_signs(make_docs):
     assert found.where("is_secret <> (doc_id >= 5000)").count() == 0
 
 
+def test_short_passwords_and_keys_of_letters_are_found(make_docs):
+    # Invented passwords and keys.
+    secret = {1: ('password = "{}"', "Tr0ub4dor&3"), 2: ("api_key: '{}'", "QwXrTzUiOpKsDfGh"), 3: ("DB_PASSWORD={} ", "x7Kp!2vQz")}
+    plain = {4: "The password: please choose a new one.", 5: 'token = "required"', 6: "max_tokens: 4096"}
+    known = [(i, f'token = "{i * 7919:08x}{i * 104729:032x}" and 4000{i:012d}') for i in range(10, 200)]
+    docs = make_docs([*known, *((i, form.format(value)) for i, (form, value) in secret.items()), *plain.items()])
+    words = secrets.common_words(docs)
+    forest = secrets.train(secrets.labelled_findings(docs, words))
+    masked = docs.where("doc_id < 10").select("doc_id", secrets.mask(F.col("text"), forest, words).alias("text"))
+    expected = {i: form.format(secrets.MASK) for i, (form, _) in secret.items()} | plain
+    assert {r.doc_id: r.text for r in masked.collect()} == expected
+
+
 def test_language_sample_takes_some_of_many_equal_texts(make_docs):
     model = language.train(make_docs([(i, "the same text") for i in range(2000)], "en"), per_language=100)
     assert model.languages == ("en",)
