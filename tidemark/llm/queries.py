@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact, language, licenses, packing, passages, quality, secrets, segmentation, simhash, toxicity
-
+from tidemark.llm import (
+    contamination,
+    exact,
+    language,
+    licenses,
+    packing,
+    passages,
+    quality,
+    secrets,
+    segmentation,
+    simhash,
+    toxicity,
+    whitening,
+)
 from tidemark.llm.sampling import sample_per_class
 
 LABELLED_PER_CLASS = 5000
@@ -112,3 +124,33 @@ def license_notices(spark: SparkSession, tables: str) -> DataFrame:
         labels(F.col("places")).alias("labels"),
         F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0)).alias("score"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable embedding along the 16 leading principal components, scaled to unit variance; one row per component."""
+    vectors = _table(spark, tables, "embeddings").select("vec_id", whitening.on_grid(F.col("embedding")).alias("vector"))
+    found = whitening.whiten(vectors, components=16)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return found.select("vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "part.whitened",
+        "part.explained",
+        "identity_error",
+    )
+
+
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document also stand in benchmark items, in passages of ten words or whole shorter items."""
+    found = contamination.find_passages(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    items = F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort(items), ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
