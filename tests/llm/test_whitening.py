@@ -18,7 +18,9 @@ def on_grid(spark, rows):
     return table.select("vec_id", whitening.on_grid(table.embedding).alias("vector"))
 
 
-def test_equals_dense_eigenvectors(spark, rows):
+@pytest.mark.parametrize("groups", [whitening.GROUPS, 2])
+def test_equals_dense_eigenvectors(spark, rows, monkeypatch, groups):
+    monkeypatch.setattr(whitening, "GROUPS", groups)
     found = whitening.whiten(on_grid(spark, rows), components=5).collect()
     assert len(found) == 652
     usable = {(i, tuple(v)) for i, v in rows if v and len(v) == 24 and None not in v and np.isfinite(v).all() and v[0] < 1e9}

@@ -31,6 +31,7 @@ GUARD = 3  # directions carried for each component asked for
 ANGLE = 1e-10  # an eigenvector counts as found when it is turned by no more than this
 ROUNDING = 1e-13  # residuals below this share of the largest eigenvalue are rounding
 GROUPS = 256  # partial sums that reach the driver at most
+TASK_BYTES = 64 << 20
 
 
 def on_grid(vector: Column, steps: int = 64, offset: int = 1_000_000) -> Column:
@@ -82,7 +83,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _total(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Sum of ``part`` over all blocks of vectors: in each task, then in groups of tasks, then on the driver."""
+    """Sum of ``part`` over all blocks of vectors: in each task, in groups of tasks if there are many, and on the driver."""
 
     def in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = [part(_matrix(b.column(0))) for b in batches if b.num_rows]
@@ -93,9 +94,11 @@ def _total(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> np.n
         ordered = parts.sort_by("task")["part"].to_pylist()
         return pa.table({"part": pa.array([np.sum([np.frombuffer(p) for p in ordered], axis=0).tobytes()], pa.binary())})
 
-    parts = vectors.mapInArrow(in_task, "part binary").withColumn("task", F.spark_partition_id())
-    groups = parts.groupBy(F.col("task") % GROUPS).applyInArrow(in_group, "part binary").collect()
-    return np.sum([np.frombuffer(p) for p in sorted(g["part"] for g in groups)], axis=0)  # in an order that reruns share
+    parts = vectors.mapInArrow(in_task, "part binary")
+    if vectors.rdd.getNumPartitions() > GROUPS:
+        parts = parts.withColumn("task", F.spark_partition_id())
+        parts = parts.groupBy(F.col("task") % GROUPS).applyInArrow(in_group, "part binary")
+    return np.sum([np.frombuffer(p) for p in sorted(p["part"] for p in parts.collect())], axis=0)  # in an order that reruns share
 
 
 def _centre(vectors: DataFrame) -> Centre | None:
@@ -161,11 +164,14 @@ def fit(vectors: DataFrame, components: int = 16) -> Whitening | None:
 
     Fewer components come back where the vectors vary in fewer directions.
     """
+    spark = vectors.sparkSession
     distinct = cut_lineage(vectors.distinct())
     centre = _centre(distinct)
     if centre is None:
         return None
     n, dimensions = centre.n, len(centre.sums)
+    # Each pass costs a task per partition, so there are no more than the cores or the bytes call for.
+    distinct = distinct.coalesce(max(spark.sparkContext.defaultParallelism, 8 * n * dimensions // TASK_BYTES))
 
     def apply(block: np.ndarray) -> np.ndarray:
         def part(x: np.ndarray) -> np.ndarray:
