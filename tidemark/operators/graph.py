@@ -13,6 +13,7 @@ however deep the walk goes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -156,6 +157,109 @@ def has_cycle(edges: DataFrame, max_rounds: int) -> bool:
     return left > 0
 
 
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """Strongly connected components: (``object_id``, ``group_id``), the smallest id that it reaches and that reaches it.
+
+    Each round spreads two labels until they rest: the smallest id that
+    reaches a node and the smallest id that it reaches.  Where both are the
+    same id, the node is in that id's component.  Nodes of one component
+    always agree in both labels, so edges between nodes that do not are
+    dropped, and the next round goes on with the rest.  Nodes left without
+    edges are components of their own and have no row.
+    """
+    e = cut_lineage(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    groups = edges.select(F.col("src").alias("object_id"), F.col("src").alias("group_id")).limit(0)
+    while not e.isEmpty():
+        both_ways = cut_lineage(
+            e.select(F.col("src").alias("from"), F.col("dst").alias("object_id"), F.lit(True).alias("forward"))
+            .unionByName(e.select(F.col("dst").alias("from"), F.col("src").alias("object_id"), F.lit(False).alias("forward")))
+        )
+        labels = both_ways.select("object_id", F.col("object_id").alias("reached_by"), F.col("object_id").alias("reaches")).distinct()
+        changed = True
+        while changed:
+            sent = both_ways.join(labels.withColumnRenamed("object_id", "from"), "from").select(
+                "object_id",
+                F.when(F.col("forward"), F.col("reached_by")).alias("reached_by"),
+                F.when(~F.col("forward"), F.col("reaches")).alias("reaches"),
+                F.lit(None).cast("struct<a:bigint,b:bigint>").alias("before"),
+            )
+            kept = labels.select("*", F.struct(F.col("reached_by").alias("a"), F.col("reaches").alias("b")).alias("before"))
+            labels = cut_lineage(sent.unionByName(kept).groupBy("object_id").agg(
+                F.min("reached_by").alias("reached_by"), F.min("reaches").alias("reaches"), F.max("before").alias("before")
+            ))
+            changed = not labels.where("reached_by <> before.a OR reaches <> before.b").isEmpty()
+            labels = labels.drop("before")
+        found = labels.where("reached_by = reaches")
+        groups = groups.unionByName(found.select("object_id", F.col("reaches").alias("group_id")))
+        open_ = labels.where("reached_by <> reaches").select("object_id", F.struct("reached_by", "reaches").alias("labels"))
+        e = cut_lineage(
+            e.join(open_.withColumnsRenamed({"object_id": "src", "labels": "_l"}), "src")
+            .join(open_.withColumnsRenamed({"object_id": "dst", "labels": "_r"}), "dst")
+            .where("_l = _r").select("src", "dst")
+        )
+    return groups
+
+
+def levels(edges: DataFrame) -> DataFrame:
+    """(``object_id``, ``level``) for every node that an edge enters in a graph without cycles: the longest path to it.
+
+    Each round drops the edges that leave nodes no remaining edge enters; a
+    node's level is the number of rounds in which an edge still enters it.
+    """
+    e = cut_lineage(edges.select("src", "dst").distinct())
+    rounds = [e.select(F.col("dst").alias("object_id"), F.lit(0).alias("level")).limit(0)]
+    while not e.isEmpty():
+        entered = e.select("dst").distinct()
+        rounds.append(entered.select(F.col("dst").alias("object_id"), F.lit(len(rounds)).alias("level")))
+        e = cut_lineage(e.join(entered.withColumnRenamed("dst", "src"), "src", "left_semi"))
+    every = reduce(DataFrame.unionByName, rounds)
+    return every.groupBy("object_id").agg(F.max("level").alias("level"))
+
+
+def load_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Groups of tables that depend on each other in a circle, and the level on which each group can be loaded.
+
+    Level 0 depends on no other group; every other group stands one level
+    above the highest group that it depends on.
+    """
+    groups = connected_groups(edges)
+    members = cut_lineage(nodes.join(groups, "object_id", "left").withColumn("group_id", F.coalesce("group_id", "object_id")))
+    group_of = lambda end: members.select(F.col("object_id").alias(end), F.col("group_id").alias(f"{end}_group"))
+    between = edges.select("src", "dst").distinct().join(group_of("src"), "src").join(group_of("dst"), "dst")
+    between = between.where("src_group <> dst_group").select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"))
+    of_group = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    of_group = of_group.join(levels(between).withColumnRenamed("object_id", "group_id"), "group_id", "left")
+    return members.join(of_group, "group_id").withColumn("level", F.coalesce("level", F.lit(0)).cast("int"))
+
+
+def join_paths(links: DataFrame, start: Column) -> DataFrame:
+    """The shortest chain of joins from ``start`` to every node that links reach.
+
+    ``links`` holds (``src``, ``dst``, ``constraint_object_id``, ``condition``)
+    and can be followed both ways.  The search goes out from the start one
+    join at a time and remembers through which node it came: of several, the
+    smallest, then the smallest constraint.
+    """
+    way = lambda a, b: links.where("src <> dst").select(F.col(a).alias("previous_id"), F.col(b).alias("object_id"), "constraint_object_id", "condition")
+    ways = cut_lineage(way("src", "dst").unionByName(way("dst", "src")))
+    frontier = cut_lineage(ways.select("object_id").distinct().where(F.col("object_id") == start).select(
+        "object_id", F.lit(None).cast("string").alias("join_path")
+    ))
+    seen, found = frontier.select("object_id"), []
+    while not frontier.isEmpty():
+        came_from = frontier.withColumnsRenamed({"object_id": "previous_id", "join_path": "_path"})
+        steps = ways.join(came_from, "previous_id").join(seen, "object_id", "left_anti")
+        path = F.concat_ws("; ", "_path", "condition")
+        best = F.min(F.struct("previous_id", "constraint_object_id", path.alias("join_path"))).alias("_best")
+        new = cut_lineage(steps.groupBy("object_id").agg(best).select("object_id", F.lit(len(found) + 1).alias("joins"), "_best.*"))
+        found.append(new)
+        seen = seen.unionByName(new.select("object_id"))
+        frontier = new.select("object_id", "join_path")
+    if not found:  # nothing is linked
+        return ways.select("object_id", F.lit(0).alias("joins"), "previous_id", "constraint_object_id", F.col("condition").alias("join_path")).limit(0)
+    return reduce(DataFrame.unionByName, found)
+
+
 def lineage(nodes: DataFrame, edges: DataFrame, max_depth: int = 500, seeds: DataFrame | None = None) -> DataFrame:
     """Walk the graph backwards from each seed: one row per seed, one per walk step.
 

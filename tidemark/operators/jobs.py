@@ -23,6 +23,7 @@ from tidemark.functions.packed import (
     seconds_of_day,
 )
 from tidemark.operators.calendar import shift_of
+from tidemark.operators.ordering import latest_so_far
 from tidemark.sources import collapse_copies
 
 STATUS_NAMES = {0: "Failed", 1: "Succeeded", 2: "Retry", 3: "Canceled", 4: "Running"}
@@ -521,3 +522,53 @@ def alert_response_lag(pulls: DataFrame) -> DataFrame:
         .withColumn("lag_seconds", F.timestamp_diff("SECOND", "last_occurrence", "last_response"))
         .withColumn("never_answered", F.col("last_response").isNull())
     )
+
+
+def failures(history: DataFrame) -> DataFrame:
+    """Failed job outcomes with the moment at which the run ended (copies are kept)."""
+    failed = history.where((F.col("step_id") == 0) & (F.col("run_status") == 0))
+    return _decoded(failed).select(*RUN_KEY, "job_id", F.col("end_time").alias("moment"))
+
+
+def failure_bursts(failed: DataFrame, gap_minutes: int = 15) -> DataFrame:
+    """Failures of a server that follow each other within less than ``gap_minutes``, as one row per burst.
+
+    ``failed`` is what :func:`failures` returns.  Failures without a moment are left out.
+    """
+    rows = collapse_copies(failed).where("moment IS NOT NULL").withColumn("_day", F.to_date("moment"))
+    order = ["moment", "instance_id"]
+    rows = latest_so_far(rows, ["server_name"], "_day", order, {"_last": F.col("moment")}, before=True)
+    begins = F.col("_last").isNull() | (F.timestamp_diff("SECOND", "_last", "moment") >= 60 * gap_minutes)
+    rows = latest_so_far(rows, ["server_name"], "_day", order, {"burst_start": F.when(begins, F.col("moment"))})
+    return rows.groupBy("server_name", "burst_start").agg(
+        F.max("moment").alias("burst_end"), F.count(F.lit(1)).alias("failures"), F.countDistinct("job_id").alias("jobs")
+    )
+
+
+def alert_history(pulls: DataFrame) -> DataFrame:
+    """Every state of every alert, with the pull from which it held and the pull by which it no longer did.
+
+    A period covers consecutive pulls of the server that show the alert in the
+    same state.  A pull that misses the alert ends its period.
+    """
+    state = F.struct(
+        "name",
+        "occurrence_count",
+        packed_timestamp("last_occurrence_date", "last_occurrence_time").alias("last_occurrence"),
+        packed_timestamp("last_response_date", "last_response_time").alias("last_response"),
+    )
+    alert = ["server_name", "alert_key"]
+    shown = pulls.groupBy(*alert, "collected_at").agg(F.max_by(state, "pull_id").alias("state"))
+    in_order = Window.partitionBy("server_name").orderBy("collected_at")
+    of_server = pulls.select("server_name", "collected_at").distinct().select(
+        "server_name", "collected_at",
+        F.lag("collected_at").over(in_order).alias("_pull_before"), F.lead("collected_at").over(in_order).alias("_next_pull"),
+    )
+    rows = shown.join(of_server, ["server_name", "collected_at"]).withColumn("_day", F.to_date("collected_at"))
+    rows = latest_so_far(rows, alert, "_day", ["collected_at"], {"_last": F.struct("collected_at", "state")}, before=True)
+    goes_on = F.col("_last.collected_at").eqNullSafe(F.col("_pull_before")) & F.col("_last.state").eqNullSafe(F.col("state"))
+    rows = latest_so_far(rows, alert, "_day", ["collected_at"], {"valid_from": F.when(~goes_on, F.col("collected_at"))})
+    periods = rows.groupBy(*alert, "valid_from").agg(
+        F.max_by("_next_pull", "collected_at").alias("valid_to"), F.max_by("state", "collected_at").alias("state")
+    )
+    return periods.select(*alert, "valid_from", "valid_to", "state.*")

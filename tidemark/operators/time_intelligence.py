@@ -219,3 +219,49 @@ def closing_values(snapshots: DataFrame, key: Sequence[str], date_col: str, valu
         probe = snapshots.select(*key, F.col(date_col).alias(f"_d_{name}"), F.col(value).alias(name))
         out = out.withColumn(f"_d_{name}", day).join(probe, [*key, f"_d_{name}"], "left").drop(f"_d_{name}")
     return out
+
+
+def prior_period_days(selected: DataFrame, key: str, months: Sequence[int]) -> DataFrame:
+    """Link any selection of days to the matching days of earlier periods.
+
+    ``selected`` holds (``key``, ``date``), a selection of days for each key.
+    Returns (``key``, ``months_back``, ``date``) for each number in ``months``,
+    found month by month: a month selected in full stands for the whole
+    earlier month, of whatever length; one selected in part for the days with
+    the same day numbers, where the earlier month has them.
+    """
+    first = F.trunc("date", "month")
+    in_month = selected.groupBy(key, first.alias("_month")).agg(F.collect_set(F.dayofmonth("date")).alias("_days"))
+    full = F.size("_days") == F.dayofmonth(F.last_day("_month"))
+    links = []
+    for n in months:
+        earlier = F.add_months("_month", -n)
+        last = F.dayofmonth(F.last_day(earlier))
+        days = F.when(full, F.sequence(F.lit(1), last)).otherwise(F.filter("_days", lambda d: d <= last))
+        links.append(F.struct(F.lit(n).alias("months_back"), F.transform(days, lambda d: F.date_add(earlier, d - 1)).alias("_dates")))
+    return in_month.select(key, F.inline(F.array(*links))).select(key, "months_back", F.explode("_dates").alias("date"))
+
+
+def active_keys_daily(facts: DataFrame, date_col: str, key_col: str, by: Sequence[str], days: int, name: str) -> DataFrame:
+    """Exact number of distinct keys with a fact in the last ``days`` days, for every group and day.
+
+    Each day of a key keeps it active for ``days`` days.  Overlapping stretches
+    merge, and only their starts and ends are counted, so the work grows with
+    the days on which keys have facts, not with keys times days of the window.
+    """
+    seen = facts.select(*by, key_col, F.col(date_col).alias("date")).distinct()
+    first, last = span(seen, "date")
+    in_order = Window.partitionBy(*by, key_col).orderBy("date")
+    before, after = F.lag("date").over(in_order), F.lead("date").over(in_order)
+    starts = F.when(before.isNull() | (F.datediff("date", before) > days), 1).otherwise(0)
+    ends = F.when(after.isNull() | (F.datediff(after, "date") > days), -1).otherwise(0)
+    seen = seen.select(*by, "date", starts.alias("_starts"), ends.alias("_ends"))
+    steps = seen.select(*by, F.inline(F.array(
+        F.struct("date", F.col("_starts").alias("_step")), F.struct(F.date_add("date", days).alias("date"), F.col("_ends").alias("_step"))
+    )))
+    changes = steps.where("_step <> 0").groupBy(*by, "date").agg(F.sum("_step").alias("_change"))
+    spine = changes.select(*by).distinct().select(*by, F.explode(F.sequence(first, last)).alias("date"))
+    running = Window.partitionBy(*by).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return spine.join(changes, [*by, "date"], "left").select(
+        *by, "date", F.coalesce(F.sum("_change").over(running), F.lit(0)).cast("long").alias(name)
+    )

@@ -62,6 +62,27 @@ def table_ancestors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.ancestors(edges)
 
 
+def _user_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    nodes = G.graph_nodes(_t(spark, tables_dir, "catalog_objects"), ["U"])
+    return nodes, G.graph_edges(nodes, _t(spark, tables_dir, "foreign_key_columns"))
+
+
+def table_load_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order in which tables can be loaded without breaking foreign keys; tables in a circle stay together."""
+    found = G.load_order(*_user_tables(spark, tables_dir))
+    return found.select("object_id", "database_name", "schema_name", "name", "group_id", "group_size", "level")
+
+
+def join_paths(spark: SparkSession, tables_dir: str, object_id: int | None = None) -> DataFrame:
+    """How to join ``object_id`` (by default the most referenced table) to every table it is connected with."""
+    nodes, edges = _user_tables(spark, tables_dir)
+    links = edges.where("src <> dst").join(join_conditions(spark, tables_dir), "constraint_object_id")
+    links = links.select("src", "dst", "constraint_object_id", "condition")
+    start = F.lit(object_id) if object_id is not None else _busiest(links, "src")
+    found = G.join_paths(links, start).join(nodes.select("object_id", "name"), "object_id")
+    return found.select("object_id", "name", "joins", "previous_id", "constraint_object_id", "join_path")
+
+
 LINEAGE_SCHEMA = "seed_id bigint, id bigint, name string, previous_name string, depth int"
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.packed import packed_date
+from tidemark.functions.packed import packed_date, packed_timestamp
 from tidemark.operators import calendar as C
 from tidemark.operators import concurrency as K
 from tidemark.operators import jobs as J
+from tidemark.operators import schedules as S
 from tidemark.operators import statistics as ST
 from tidemark.sources import materialize_all, output_path, read_table, read_written
 
@@ -203,3 +204,20 @@ def failed_run_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_response_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per alert, the time from its last occurrence to its last response, and whether it was never answered."""
     return J.alert_response_lag(_t(spark, tables_dir, "alert_pulls"))
+
+
+def planned_job_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned job starts per server and hour over the coming 31 days, worked out from the schedules."""
+    return S.planned_load(_t(spark, tables_dir, "job_schedules"), _t(spark, tables_dir, "agent_jobs"))
+
+
+def missed_job_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job and day: planned starts, starts without a run, and the longest delay."""
+    runs = J.distinct_runs(_t(spark, tables_dir, "job_history"), ["job_id", "run_date", "run_time"])
+    runs = runs.withColumn("time", packed_timestamp("run_date", "run_time"))
+    return S.missed_starts(_t(spark, tables_dir, "job_schedules"), _t(spark, tables_dir, "agent_jobs"), runs)
+
+
+def alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state that each alert was in, with the time from which and until which it held."""
+    return J.alert_history(_t(spark, tables_dir, "alert_pulls"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import dates as D
 from tidemark.functions.blanks import blank_minus, blank_ratio
+from tidemark.operators import restatements as R
 from tidemark.operators import time_intelligence as TI
 from tidemark.sources import collapse_copies, materialize, output_path, read_table, read_written
 
@@ -360,3 +361,45 @@ def sales_totals_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = output_path(spark, "sales_totals")
     materialize(totals, target)
     return read_written(spark, target, SALES_TOTALS_SCHEMA)
+
+
+def closing_windows(first: Column, last: Column, days: int = 90) -> Column:
+    """For every month from ``first`` to ``last``, the ``days`` days that end on its last day."""
+    months = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
+    one = lambda m: F.transform(
+        F.sequence(F.date_sub(F.last_day(m), days - 1), F.last_day(m)), lambda d: F.struct(F.last_day(m).alias("last_day"), d.alias("date"))
+    )
+    return F.flatten(F.transform(months, one))
+
+
+def selection_prior_periods(spark: SparkSession, tables_dir: str, selections: DataFrame | None = None) -> DataFrame:
+    """Sales of any selection of days beside the matching days one year, one quarter and one month earlier.
+
+    ``selections`` holds (``last_day``, ``date``), each selection named by its
+    last day; by default the 90 days up to the end of every month with sales.
+    """
+    daily = TI.daily_totals(sales_lines(spark, tables_dir), "order_date", "amount", BY)
+    if selections is None:
+        selections = spark.range(1).select(F.inline(closing_windows(*TI.span(daily, "date"))))
+    prior = {"prior_year": 12, "prior_quarter": 3, "prior_month": 1}
+    selected = selections.select("last_day", F.lit(0).alias("months_back"), "date").distinct()
+    links = selected.unionByName(TI.prior_period_days(selections, "last_day", list(prior.values())))
+    found = links.join(daily, "date").groupBy("currency", "last_day").agg(*[
+        F.sum(F.when(F.col("months_back") == n, F.col("amount"))).cast(TI.MONEY).alias(name) for name, n in {"amount": 0, **prior}.items()
+    ])
+    currencies = daily.agg(F.array_sort(F.collect_set("currency"))).scalar()
+    spine = selections.select("last_day").distinct().select(F.explode(currencies).alias("currency"), "last_day")
+    return spine.join(found, ["currency", "last_day"], "left").select("currency", "last_day", "amount", *prior)
+
+
+def active_customers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different customers who bought within the last 365 days, for every day and currency."""
+    lines = read_table(spark, tables_dir, "invoice_lines")
+    return TI.active_keys_daily(lines, "order_date", "customer_key", BY, 365, "customers")
+
+
+def sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the stored daily totals up to date and return every day whose stored total a later load changed."""
+    target = output_path(spark, "sales_total_changes")
+    R.apply_loads(read_table(spark, tables_dir, "invoice_lines"), target, "all")
+    return R.restatements(spark, target)

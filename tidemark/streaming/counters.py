@@ -6,7 +6,9 @@ Both jobs follow one pattern:
   in arrival order (``maxFilesPerTrigger`` bounds a micro-batch);
 * leave out rows whose key was counted before: the keys of each micro-batch are
   kept in a table beside the result, so a repeated row is known however late
-  or out of order it arrives, and no row is ever too late to count;
+  or out of order it arrives, and no row is ever too late to count.  The table
+  is partitioned by a block of the numeric key, and a batch reads only the
+  blocks that its own rows fall into;
 * aggregate the rest to partial counts and write them as the batch's own
   partition of a delta table.  A batch replayed after a failure ignores the
   keys it wrote itself and replaces both of its partitions.
@@ -29,33 +31,35 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidemark.functions.packed import packed_date
+from tidemark.operators import jobs as J
 from tidemark.operators.time_intelligence import MONEY
-from tidemark.sources import SCHEMAS, cut_lineage, exists, read_written
+from tidemark.sources import SCHEMAS, cut_lineage, exists, materialize, read_written, replace_partitions
 
 
-def _write_batch(rows: DataFrame, batch_id: int, target: str) -> None:
-    (
-        rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(target)
-    )
+BLOCK_KEYS = 1_000_000
+
+
+def _write_batch(rows: DataFrame, batch_id: int, target: str, also_by: Sequence[str] = ()) -> None:
+    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), target, ["batch_id", *also_by])
 
 
 def _delta_writer(
     target: str, key: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
 ) -> Callable[[DataFrame, int], None]:
+    """Writes each micro-batch's new rows; the last column of ``key`` is a number."""
     counted_dir = target.rstrip("/") + "__counted"
+    block = F.floor(F.col(key[-1]) / BLOCK_KEYS).cast("long")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(list(key))
-        keys = fresh.select(*key)
         if exists(batch.sparkSession, counted_dir):
-            counted = read_written(batch.sparkSession, counted_dir, StructType(keys.schema.fields).add("batch_id", "long"))
-            fresh = fresh.join(counted.where(F.col("batch_id") < batch_id), list(key), "left_anti")
+            schema = StructType(fresh.select(*key).schema.fields).add("batch_id", "long").add("key_block", "long")
+            counted = read_written(batch.sparkSession, counted_dir, schema)
+            blocks = [r[0] for r in batch.select(block).distinct().collect()]  # a few for each million keys
+            counted = counted.where((F.col("batch_id") < batch_id) & F.col("key_block").isin(blocks))
+            fresh = fresh.join(counted.select(*key), list(key), "left_anti")
         fresh = cut_lineage(fresh)
-        _write_batch(fresh.select(*key), batch_id, counted_dir)
+        _write_batch(fresh.select(*key, block.alias("key_block")), batch_id, counted_dir, ["key_block"])
         _write_batch(aggregate(fresh), batch_id, target)
 
     return write
@@ -193,3 +197,31 @@ def invoice_daily_totals(spark: SparkSession, target: str) -> DataFrame:
 def compact_invoice_daily_totals(spark: SparkSession, target: str) -> None:
     """Fold the committed daily deltas into a base snapshot."""
     compact(spark, target, DAILY_SCHEMA, DAILY_KEY, DAILY_SUMS)
+
+
+FAILURE_SCHEMA = "server_name string, instance_id bigint, job_id string, moment timestamp_ntz, batch_id bigint"
+BURST_SCHEMA = "server_name string, burst_start timestamp_ntz, burst_end timestamp_ntz, failures bigint, jobs bigint"
+
+
+def start_failure_bursts(
+    spark: SparkSession,
+    source_dir: str,
+    target: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Stream failed job outcomes into a table at ``target``, each once, however late it arrives."""
+    return _start(
+        spark, "job_history", source_dir, target, checkpoint, J.RUN_KEY, J.failures, lambda fresh: fresh, files_per_batch, available_now
+    )
+
+
+def refresh_failure_bursts(spark: SparkSession, target: str) -> DataFrame:
+    """Write the bursts of all failures collected at ``target`` to a table beside it, and return that table.
+
+    A late failure can join two bursts, so bursts are formed from the failures and not from earlier bursts.
+    """
+    bursts = target.rstrip("/") + "__bursts"
+    materialize(J.failure_bursts(read_written(spark, target, FAILURE_SCHEMA).drop("batch_id")), bursts)
+    return read_written(spark, bursts, BURST_SCHEMA)
