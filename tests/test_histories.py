@@ -4,6 +4,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tidemark.operators import graph as G
 from tidemark.operators import jobs as J
 from tidemark.operators import restatements as R
@@ -113,3 +115,27 @@ def test_join_paths_take_the_smallest_of_equal_ways(spark):
     start = spark.sql("SELECT 2L AS s").select("s").scalar()
     found = {r.object_id: (r.joins, r.previous_id, r.join_path) for r in G.join_paths(table, start).collect()}
     assert found == {1: (1, 2, "a"), 4: (1, 2, "e"), 3: (2, 1, "a; b"), 5: (2, 4, "e; g")}
+
+
+def history(spark, *runs):
+    """Made-up job outcomes from (instance_id, run_status, run_date, run_time)."""
+    columns = "server_name string, job_id string, step_id int, run_duration int, instance_id long, run_status int, run_date int, run_time int"
+    return spark.createDataFrame([("s", "j", 0, 1, *run) for run in runs], columns)
+
+
+def test_status_counts_in_a_zone_with_daylight_saving(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:  # this hour is skipped in New York
+        rows = J.run_status_counts(history(spark, (1, 1, 20200308, 23000))).select("grain", F.col("period_start").cast("string")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert dict(map(tuple, rows)) == {
+        "year": "2020-01-01 00:00:00", "quarter": "2020-01-01 00:00:00", "month": "2020-03-01 00:00:00",
+        "day": "2020-03-08 00:00:00", "hour": "2020-03-08 02:00:00",
+    }
+
+
+def test_streaks_cross_midnight(spark):
+    runs = [(1, 0, 20250101, 10000), (2, 1, 20250101, 20000), (3, 0, 20250101, 230000), (4, 0, 20250102, 0), (5, 2, 20250103, 0), (6, 0, 20250103, 0)]
+    found = J.failure_streaks(history(spark, *runs)).first()
+    assert (found.runs, found.failed_runs, found.longest_streak, found.streak_start) == (6, 4, 2, dt.datetime(2025, 1, 1, 23))

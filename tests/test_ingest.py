@@ -7,7 +7,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tidemark.plans import ingest
-from tidemark.sources import SCHEMAS, exists, read_written, stage
+from tidemark.sources import SCHEMAS, exists, read_written, stage, upsert
+from tidemark.sources.sinks import FILES_PER_PARTITION
 
 
 def history_rows(spark, rows):
@@ -102,3 +103,30 @@ def test_invoice_checks(spark):
     reasons = {r["line_id"]: r["reason"] for r in spark.read.parquet(quarantine).collect()}
     assert reasons[2] == "due_date before order_date"
     assert reasons[3] == "ship_date before order_date, currency is not three upper-case letters, unit_price is negative"
+
+
+def test_two_stops_in_a_row_lose_nothing(spark):
+    target, _ = paths()
+    rows = lambda *ids: spark.createDataFrame([(i, i * 10, i // 5) for i in ids], "id long, version long, block long")
+    upsert(rows(1, 2), target, ["id"], "version", "block")
+    stage(rows(3), target, ["id"], "version", "block")
+    stage(rows(4, 7), target, ["id"], "version", "block")
+    upsert(rows(12), target, ["id"], "version", "block")
+    found = read_written(spark, target, "id long, version long, block long")
+    assert sorted(r.id for r in found.collect()) == [1, 2, 3, 4, 7, 12]
+
+
+def test_each_block_is_written_by_a_few_tasks(spark):
+    target, _ = paths()
+    rows = spark.range(4000).select("id", F.lit(1).alias("version"), (F.col("id") % 2).alias("block")).repartition(40)
+    upsert(rows, target, ["id"], "version", "block")
+    assert spark.read.parquet(target).select(F.input_file_name()).distinct().count() <= 2 * FILES_PER_PARTITION
+
+
+def test_bad_rows_with_equal_checksums_stay_apart(spark, monkeypatch):
+    _, target = paths()
+    monkeypatch.setattr(ingest.F, "xxhash64", lambda *columns: F.lit(7).cast("long"))
+    bad = spark.createDataFrame([(1, None, "made up"), (2, None, "made up"), (2, None, "made up")], "id int, value int, reason string")
+    for _ in range(2):
+        ingest.quarantine(bad, target)
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [1, 2]

@@ -30,10 +30,3 @@ def blank_ratio(num: Column | str, den: Column | str) -> Column:
     return F.when(den.isNull() | (den == 0), F.lit(None).cast("double")).otherwise(
         num.cast("double") / den.cast("double")
     )
-
-
-def divide_or(num: Column | str, den: Column | str, fallback: Column | float) -> Column:
-    """``num / den`` as a double with ``fallback`` when ``den`` is 0."""
-    num, den = _col(num), _col(den)
-    fb = fallback if isinstance(fallback, Column) else F.lit(fallback)
-    return F.when(den == 0, fb.cast("double")).otherwise(num.cast("double") / den.cast("double"))

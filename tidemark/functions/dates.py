@@ -34,18 +34,6 @@ def same_day_months_back(d: Column | str, n: int) -> Column:
     return F.when(F.dayofmonth(moved) == F.dayofmonth(d), moved)
 
 
-def quarter_start(d: Column | str) -> Column:
-    return F.trunc(_col(d), "quarter")
-
-
-def month_start(d: Column | str) -> Column:
-    return F.trunc(_col(d), "month")
-
-
-def year_start(d: Column | str) -> Column:
-    return F.trunc(_col(d), "year")
-
-
 def epoch_day(d: Column | str) -> Column:
     """Days since 1970-01-01, an integer ordering key for RANGE frames."""
     return F.unix_date(_col(d))

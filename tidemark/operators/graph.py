@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tidemark.sources import cut_lineage
 
 NODE_KINDS = ("U", "V")
+WALKS_PER_LOT = 10_000
 
 
 class WalkTooLong(RuntimeError):
@@ -301,8 +302,10 @@ def lineage(nodes: DataFrame, edges: DataFrame, max_depth: int = 500, seeds: Dat
     rows = rows.join(names, "id").join(
         names.withColumnsRenamed({"id": "prev_id", "name": "previous_name"}), "prev_id", "left"
     )
-    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("walks")))
-    return rows.select("seed_id", "id", "name", "previous_name", F.col("depth").cast("int"), copies.alias("_copy")).drop("_copy")
+    # One row for each walk, made in lots so that no array grows with their number.
+    lots = rows.withColumn("_lot", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("walks") - 1) / WALKS_PER_LOT))))
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.lit(WALKS_PER_LOT), F.col("walks") - F.col("_lot") * WALKS_PER_LOT)))
+    return lots.select("seed_id", "id", "name", "previous_name", F.col("depth").cast("int"), copies.alias("_copy")).drop("_copy")
 
 
 def normalized_object_name(name: Column) -> Column:

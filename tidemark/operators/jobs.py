@@ -423,17 +423,13 @@ def run_facts(history: DataFrame, jobs: DataFrame) -> DataFrame:
 def failure_streaks(history: DataFrame) -> DataFrame:
     """Per job and server: runs, failed runs, the longest run of consecutive failures and when it began.
 
-    Gaps and islands: in start order, the difference between a run's position
-    among all runs and its position among runs of the same outcome is
-    constant along a streak.  The windows are per (server, job), so their
-    size is bounded by how often a job runs, not by the volume of history.
+    Failures belong to one streak when the same run was the last before them
+    that did not fail.
     """
-    runs = _run_seconds(history).withColumn("_failed", F.col("run_status") == 0)
-    order = ["start_time", "instance_id"]
-    pos = F.row_number().over(Window.partitionBy(*JOB_KEY).orderBy(*order))
-    pos_same = F.row_number().over(Window.partitionBy(*JOB_KEY, "_failed").orderBy(*order))
-    ranked = runs.withColumn("_island", pos - pos_same)
-    islands = ranked.where("_failed").groupBy(*JOB_KEY, "_island").agg(
+    runs = _run_seconds(history).withColumn("_failed", F.col("run_status") == 0).withColumn("_day", F.to_date("start_time"))
+    no_failure = F.when(~F.col("_failed"), F.struct("start_time", "instance_id"))
+    ranked = latest_so_far(runs, JOB_KEY, "_day", ["start_time", "instance_id"], {"_since": no_failure})
+    islands = ranked.where("_failed").groupBy(*JOB_KEY, "_since").agg(
         F.count(F.lit(1)).alias("_len"), F.min("start_time").alias("_began")
     )
     best = islands.groupBy(*JOB_KEY).agg(
@@ -451,14 +447,14 @@ def run_status_counts(history: DataFrame) -> DataFrame:
     """Job runs per server and status in each year, quarter, month, day and hour in which they start.
 
     The runs are counted by hour first; the wider periods add up these counts.
+    Periods are built from the packed local times, which have no time zone.
     """
     runs = distinct_runs(history, ["run_status", "run_date", "run_time"])
-    hour = F.date_trunc("hour", packed_timestamp("run_date", "run_time")).cast("timestamp_ntz")
+    hour = packed_timestamp("run_date", F.floor(F.col("run_time") / 10000).cast("int") * 10000)
     hourly = runs.groupBy("server_name", "run_status", hour.alias("_hour")).agg(F.count(F.lit(1)).alias("_runs"))
-    periods = [
-        F.struct(F.lit(g).alias("grain"), F.date_trunc(g, "_hour").cast("timestamp_ntz").alias("period_start"))
-        for g in ("year", "quarter", "month", "day", "hour")
-    ]
+    day = F.to_date("_hour")
+    starts = {**{g: F.trunc(day, g).cast("timestamp_ntz") for g in ("year", "quarter", "month")}, "day": day.cast("timestamp_ntz"), "hour": F.col("_hour")}
+    periods = [F.struct(F.lit(g).alias("grain"), start.alias("period_start")) for g, start in starts.items()]
     return (
         hourly.select("server_name", "run_status", "_runs", F.inline(F.array(*periods)))
         .groupBy("server_name", "run_status", "grain", "period_start")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from tidemark.operators import catalog as CT
 from tidemark.operators import graph as G
 from tidemark.sources import materialize_all, output_path, read_table, read_written, replace_partitions
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
@@ -87,11 +90,12 @@ LINEAGE_SCHEMA = "seed_id bigint, id bigint, name string, previous_name string,
 
 
 def table_lineage(spark: SparkSession, tables_dir: str, max_depth: int = 500) -> DataFrame:
-    """Walks back from every table; no rows when some walk would exceed ``max_depth`` edges."""
+    """Walks back from every table; a warning and no rows when some walk would exceed ``max_depth`` edges."""
     nodes, edges = _graph(spark, tables_dir)
     try:
         return G.lineage(nodes, edges, max_depth)
-    except G.WalkTooLong:
+    except G.WalkTooLong as cause:
+        log.warning("no table lineage: %s", cause)
         return spark.createDataFrame([], LINEAGE_SCHEMA)
 
 
@@ -134,8 +138,8 @@ def dependency_graph_frames(spark: SparkSession, tables_dir: str) -> dict[str, D
     node_id = F.concat(F.lit("object:"), F.col("object_id").cast("string"))
     object_nodes = nodes.select(node_id.alias("id"), F.lit("object").alias("kind"), "type", "database_name", "schema_name", "name")
     reports = usage.groupBy("report_name").agg(
-        F.first("report_path", ignorenulls=True).alias("report_path"),
-        F.coalesce(F.first("report_type", ignorenulls=True), F.lit("SSRS")).alias("type"),
+        F.min("report_path").alias("report_path"),
+        F.coalesce(F.min("report_type"), F.lit("SSRS")).alias("type"),
     )
     report_id = F.concat(F.lit("report:"), F.col("report_name"))
     report_nodes = reports.select(

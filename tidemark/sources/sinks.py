@@ -9,6 +9,7 @@ another one wrote, and a lost executor never loses a committed table.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -86,12 +87,19 @@ def replace_partitions(df: DataFrame, target: str, partition_by: list[str]) -> N
     )
 
 
-def latest_per_key(df: DataFrame, keys: list[str], latest: str) -> DataFrame:
-    """One row per key: the row with the greatest ``latest`` (exact copies collapse)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(latest).desc())
+def latest_per_key(df: DataFrame, keys: list[str], latest: str, within: list[str] | None = None) -> DataFrame:
+    """One row per key: the row with the greatest ``latest`` (exact copies collapse).
+
+    ``within`` names columns that follow from the key and by which the rows are dealt out already.
+    """
+    w = Window.partitionBy(*(within or []), *keys).orderBy(F.col(latest).desc())
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
+FILES_PER_PARTITION = 8
+LOADS = "load string, committed boolean"
+
+
 def upsert(
     updates: DataFrame,
     target: str,
@@ -101,43 +109,59 @@ def upsert(
 ) -> None:
     """Merge ``updates`` into the partitioned table at ``target`` by key, latest row winning.
 
-    Only partitions that receive rows are rewritten.  The merged partitions
-    are first written to a staging table next to the target, swapped in with
-    a dynamic partition overwrite, and the staging table is then emptied.  A
-    load that stopped before that leaves staged rows behind; the next load
-    folds them back in, so every key ends up once with its latest row and
-    nothing committed earlier is lost.
+    ``partition_col`` must follow from the key.  Only partitions that receive
+    rows are rewritten.  The merged partitions are first written to a staging
+    folder of this load and then swapped in with a dynamic partition
+    overwrite.  A log beside the target says which loads are staged and which
+    are committed.  If a load stops between the two, the next one folds its
+    staged rows in again, however many loads stopped before.
     """
     spark = updates.sparkSession
-    staging = staging_path(target)
-    schema = updates.schema
-    if not exists(spark, target) and not exists(spark, staging):
-        # First load: no committed rows can be lost by a stop, so the merge goes straight to the target.
-        replace_partitions(latest_per_key(updates, keys, latest), target, [partition_col])
-        return
-    stage(updates, target, keys, latest, partition_col)
-    replace_partitions(read_written(spark, staging, schema).select(*updates.columns), target, [partition_col])
-    materialize(spark.createDataFrame([], schema), staging, "overwrite", [partition_col])
+    load, pending = stage(updates, target, keys, latest, partition_col)
+    replace_partitions(read_written(spark, f"{staging_path(target)}/{load}", updates.schema).select(*updates.columns), target, [partition_col])
+    _log_loads(spark, target, [load, *pending], committed=True)
+    # The staged rows of this load are in the target now; its folder is emptied.
+    materialize(spark.createDataFrame([], updates.schema), f"{staging_path(target)}/{load}", "overwrite")
 
 
 def staging_path(target: str) -> str:
     return target.rstrip("/") + "__staging"
 
 
-def stage(updates: DataFrame, target: str, keys: list[str], latest: str, partition_col: str) -> None:
-    """First half of :func:`upsert`: write the merged partitions to the staging table."""
+def _log_path(target: str) -> str:
+    return target.rstrip("/") + "__loads"
+
+
+def _log_loads(spark: SparkSession, target: str, loads: list[str], committed: bool) -> None:
+    materialize(spark.createDataFrame([(load, committed) for load in loads], LOADS).coalesce(1), _log_path(target), "append")
+
+
+def _pending_loads(spark: SparkSession, target: str) -> list[str]:
+    """Loads that were staged and never committed."""
+    if not exists(spark, _log_path(target)):
+        return []
+    loads = read_written(spark, _log_path(target), LOADS).groupBy("load").agg(F.max("committed").alias("committed"))
+    return sorted(r["load"] for r in loads.where("NOT committed").collect())
+
+
+def stage(updates: DataFrame, target: str, keys: list[str], latest: str, partition_col: str) -> tuple[str, list[str]]:
+    """First half of :func:`upsert`: write the merged partitions to a staging folder of their own.
+
+    Returns the name of this load and those of earlier loads whose rows it took over.
+    """
     spark = updates.sparkSession
-    staging = staging_path(target)
-    schema = updates.schema
-    upd = latest_per_key(updates, keys, latest)
-    incoming = upd
-    pending = exists(spark, staging) and not read_written(spark, staging, schema).isEmpty()
-    if pending:
-        incoming = incoming.unionByName(read_written(spark, staging, schema).select(*updates.columns))
+    read = lambda path: read_written(spark, path, updates.schema).select(*updates.columns)
+    pending = _pending_loads(spark, target)
+    rows = updates
+    for load in pending:
+        rows = rows.unionByName(read(f"{staging_path(target)}/{load}"))
     if exists(spark, target):
-        affected = incoming.select(partition_col).distinct()
-        current = read_written(spark, target, schema).join(affected, partition_col, "left_semi").select(*updates.columns)
-        incoming = incoming.unionByName(current)
-    merged = latest_per_key(incoming, keys, latest)
-    # Staging is rewritten below; when it is also an input, cut the lineage first.
-    materialize(cut_lineage(merged) if pending else merged, staging, "overwrite", [partition_col])
+        affected = rows.select(partition_col).distinct()
+        rows = rows.unionByName(read(target).join(affected, partition_col, "left_semi").select(*updates.columns))
+    # Each partition is written by a few tasks, not by all of them.
+    dealt = rows.withColumn("_file", F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_PARTITION))).repartition(partition_col, "_file")
+    merged = latest_per_key(dealt, keys, latest, [partition_col, "_file"]).drop("_file")
+    load = uuid.uuid4().hex
+    materialize(merged, f"{staging_path(target)}/{load}", "overwrite", [partition_col])
+    _log_loads(spark, target, [load], committed=False)
+    return load, pending
