@@ -1,10 +1,11 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept.  Its result is
-written before the next stage starts, so a stopped run loses one stage at most
-and no stage computes an earlier one again.
+written before the next stage starts, so no stage computes an earlier one again.
 
-``python corpus_pipeline.py TABLES TARGET`` runs it over ``TABLES/documents.parquet``.
+``python corpus_pipeline.py TABLES TARGET`` runs it over ``TABLES/documents.parquet``
+and keeps each stage's result beside ``TARGET``.  Started again after a stop, it
+goes on with the stage that was not finished.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import exact, packing, quality, secrets, simhash
-from tidemark.sources import checkpoint_root
+from tidemark.sources import checkpoint_root, exists
 
 
 def reject_poor(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -55,15 +56,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply all stages to the documents table; each result is kept under the checkpoint folder."""
-    results = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
+def run(spark: SparkSession, tables: str, results: str | None = None) -> DataFrame:
+    """Apply all stages to the documents table.
+
+    Each result is kept under ``results``, where finished stages are taken as
+    they are; by default in a new folder under the checkpoint folder.
+    """
+    results = results or f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables).write.parquet(f"{results}/{number}")
-        docs = spark.read.parquet(f"{results}/{number}")
+        result = f"{results}/{number}"
+        if not exists(spark, f"{result}/_SUCCESS"):
+            stage(spark, docs, tables).write.mode("overwrite").parquet(result)
+        docs = spark.read.parquet(result)
     return docs
 
 
 if __name__ == "__main__":
-    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), sys.argv[1]).write.parquet(sys.argv[2])
+    session = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    run(session, sys.argv[1], f"{sys.argv[2].rstrip('/')}__stages").write.parquet(sys.argv[2])

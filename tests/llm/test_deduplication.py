@@ -86,6 +86,23 @@ def test_near_duplicate_stage_keeps_the_smallest_id(make_docs, odd_rows):
     assert ids.count(70) == 1 and 7 in ids and not set(range(40, 60)) & set(ids)
 
 
+def test_near_duplicate_stage_tells_texts_with_one_id_apart(make_docs, odd_rows):
+    page, other, third = (" ".join(f"{w}{i * k % 89}" for i in range(300)) for w, k in (("a", 7), ("b", 11), ("c", 13)))
+    rows = [(1, page), (5, page), (5, other), (5, other), (6, other), (5, third), (7, "short text")]
+    kept = simhash.keep_one_of_each(make_docs(rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(1, page), (5, other), (5, third), (7, "short text")])
+
+
+@pytest.mark.parametrize("stage", [exact.drop_duplicates, simhash.keep_one_of_each])
+def test_stages_accept_columns_with_inner_names(make_docs, stage):
+    """The names are those that the stages use inside."""
+    docs = make_docs([(1, "a b c d"), (2, "a b c d"), (3, "x"), (3, "x")])
+    for name in ("_id", "_digest", "stays", "first", "kept", "root", "component_id", "group_size", "keep_id"):
+        docs = docs.withColumn(name, docs.text)
+    found = stage(docs)
+    assert found.columns == docs.columns and sorted(r.text for r in found.collect()) == ["a b c d", "x"]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 22, 20_000])
 def test_repeated_passages(make_docs, odd_rows, monkeypatch, block_bytes):
     monkeypatch.setattr(passages, "BLOCK_BYTES", block_bytes)

@@ -1,13 +1,17 @@
 """Scoring, scanning, tokenising and packing, on texts made up for the tests."""
 
+import heapq
 import math
 import os
+import random
 import re
 from collections import defaultdict
 from zlib import crc32
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -200,6 +204,24 @@ def test_side_by_side_pass_equals_single_pass(segmenter):
         assert np.allclose(segmenter.solved[word][::2], (score, loss))
 
 
+@pytest.mark.parametrize("text", ["".join(random.Random(1).choices("ACGT", k=20_000)), "ab" * 4_000])
+def test_long_stretches_take_bounded_work(segmenter, text):
+    pushed = []
+    push = heapq.heappush
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(segmentation.heapq, "heappush", lambda queue, entry: (pushed.append(1), push(queue, entry)))
+        (found,) = segmenter.encode([text], 3)
+    assert len({ids for _, ids in found}) == 3 and [s for s, _ in found] == sorted((s for s, _ in found), reverse=True)
+    assert len(pushed) <= 3 * len(text) * segmenter.longest
+
+
+def test_more_alternatives_begin_with_the_same_ones(segmenter):
+    text = "international theatre mañana extraordinary " * 15
+    (ten,), (three,) = segmenter.encode([text], 10), segmenter.encode([text], 3)
+    assert len({ids for _, ids in ten}) == 10
+    assert np.allclose([s for s, _ in ten[:3]], [s for s, _ in three])
+
+
 def test_segmentation_round_trip(make_docs, odd_rows):
     found = segmentation.encode(make_docs(odd_rows), n_best=2, with_text=True)
     assert found.where(~F.col("decoded").eqNullSafe(segmentation.decode(found, F.col("ids")))).count() == 0
@@ -208,6 +230,12 @@ def test_segmentation_round_trip(make_docs, odd_rows):
     assert segmentation.encode(make_docs([])).count() == 0
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return packing.Encoder(f.read())
+
+
 def test_packing_holds_every_token_once(make_docs, odd_rows):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     rows = [(i, t) for i, t in odd_rows if i not in (None, 70)]
@@ -217,7 +245,6 @@ def test_packing_holds_every_token_once(make_docs, odd_rows):
         assert crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length
         pieces[r.doc_id].append((r.start, bytes(r.ids)))
         sequences[r.sequence_id].append((r.offset, r.length))
-    plain.encode_special_tokens = True
     for i, text in rows:
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
         assert np.frombuffer(b"".join(p for _, p in sorted(pieces[i])), "<u4").tolist() == ids
@@ -227,6 +254,12 @@ def test_packing_holds_every_token_once(make_docs, odd_rows):
     assert packing.pack(make_docs([])).count() == 0
 
 
+@given(st.text(st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from(" \t\n\x1c\x1d\x85\xa0\u2028'sté.,A<|endoftext|>"))))
+def test_ids_equal_the_tokenizers(encoder, text):
+    ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder(text), "<u4").tolist() == ids
+
+
 def test_packing_balances_cost():
     sequences, costs = packing.balance([900, 100, 500, 500, 1000, 0, 2100], 1000, lambda n: n + n * n / 1000)
     assert sorted(sum(n for *_, n in s) for s in sequences)[1:] == [1000] * (len(sequences) - 1) or max(costs) <= 2000

@@ -191,12 +191,10 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with their own columns."""
     marks = cut_lineage(mark_duplicates(docs, id_col, text_col).where("group_size > 1"))
-    fates = marks.groupBy(F.col(id_col).alias("_id"), F.col("digest").alias("_digest")).agg(
-        F.max("kept").alias("stays"), F.count("*").alias("n")
-    )
-    same = F.col(f"`{id_col}`").eqNullSafe(F.col("_id")) & (_digest(F.col(f"`{text_col}`")) == F.col("_digest"))
-    kept = docs.join(fates.where("not stays or n > 1"), same, "left_anti")
-    repeated = fates.where("stays and n > 1")
+    fates = marks.groupBy(F.col(id_col).alias("id"), "digest").agg(F.max("kept").alias("stays"), F.count("*").alias("n"))
+    same = lambda fates: docs[id_col].eqNullSafe(fates["id"]) & (_digest(docs[text_col]) == fates["digest"])
+    gone, repeated = fates.where("NOT stays OR n > 1"), fates.where("stays AND n > 1")
+    kept = docs.join(gone, same(gone), "left_anti")
     if repeated.isEmpty():
         return kept
-    return kept.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col]))
+    return kept.unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, text_col]))

@@ -54,11 +54,12 @@ class Encoder:
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.words: dict[str, bytes] = {}
         plain = self._plain
         self.by_word = plain(" \n ") == b"" and plain("ab \n ab") == plain("ab") * 2 and plain("a' b") == plain("a'") + plain("b")
+        # Characters that end a word for Python and yet have ids of their own.
+        self.kept = [c for c in map(chr, range(0x3001)) if c.isspace() and plain(c)]
         self.letters = self._letter_names() if self.by_word else {}
 
     def _plain(self, text: str) -> bytes:
@@ -94,7 +95,7 @@ class Encoder:
         return ids
 
     def __call__(self, text: str) -> bytes:
-        if not self.by_word:
+        if not self.by_word or any(c in text for c in self.kept):
             return self._plain(text)
         if len(self.words) > CACHED_WORDS:
             self.words.clear()

@@ -23,7 +23,8 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, groupby, islice, product
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
@@ -88,8 +89,12 @@ class Segmenter:
         data = char.encode()
         return self.rare * len(data), array("I", [self.bytes[b] for b in data]).tobytes()
 
-    def paths(self, text: str) -> Iterator[Path_]:
-        """Segmentations of a text, best first."""
+    def paths(self, text: str, n_best: int) -> Iterator[Path_]:
+        """The ``n_best`` segmentations of a text, best first.
+
+        None of them needs a position's worse continuations than its ``n_best``
+        first, so a position is left that often at most.
+        """
         best = [0.0] + [-math.inf] * len(text)
         arcs: list[list[tuple[int, float, bytes]]] = [[]]
         for end in range(1, len(text) + 1):
@@ -105,9 +110,12 @@ class Segmenter:
             arcs.append(into)
         # Entries: minus the score of the best whole path through here, order of entry, position, score behind, pieces behind.
         queue: list[tuple] = [(-best[-1], 0, len(text), 0.0, None)]
-        entered = 0
+        entered, left = 0, [0] * (len(text) + 1)
         while queue:
             _, _, at, behind, pieces = heapq.heappop(queue)
+            left[at] += 1
+            if left[at] > n_best:
+                continue
             if at == 0:
                 ids = []
                 while pieces:
@@ -227,15 +235,15 @@ class Segmenter:
         total, parts = math.fsum(scores), list(best)
         # Changing one of the n-1 cheapest stretches already gives n-1 alternatives, so no other one is needed.
         open_ = [i for i in heapq.nsmallest(n_best - 1, range(len(losses)), key=losses.__getitem__) if losses[i] < math.inf]
-        choices = [list(islice(self.paths(stretches[i]), n_best)) for i in open_]
-        ranked = heapq.nsmallest(
-            n_best, product(*choices), key=lambda chosen: sum(solved[i][0] - c[0] for i, c in zip(open_, chosen))
-        )
+        ranked: list[tuple[float, tuple[bytes, ...]]] = [(0.0, ())]  # what is lost, and the pieces of the open stretches so far
+        for i in open_:
+            choices = [(solved[i][0] - score, ids) for score, ids in self.paths(stretches[i], n_best)]
+            ranked = heapq.nsmallest(n_best, [(a + b, (*chosen, ids)) for a, chosen in ranked for b, ids in choices], key=itemgetter(0))
         found = []
-        for chosen in ranked:
-            for i, (_, ids) in zip(open_, chosen):
+        for lost, chosen in ranked:
+            for i, ids in zip(open_, chosen):
                 parts[i] = ids
-            found.append((total - sum(solved[i][0] - c[0] for i, c in zip(open_, chosen)), b"".join(parts)))
+            found.append((total - lost, b"".join(parts)))
         return found
 
 

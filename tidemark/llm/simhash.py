@@ -129,10 +129,10 @@ def components(edges: DataFrame) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """One row per document: its id, ``print`` (signed fingerprint) and ``component_id``.
+    """One row per document: its id, ``print`` (signed fingerprint), ``component_id`` and ``root``.
 
     The component id is the smallest id among all documents that a chain of
-    close fingerprints connects.
+    close fingerprints connects, and the root is one of these fingerprints.
     """
     marked = cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("print")))
     prints = marked.groupBy("print").agg(F.min("id").alias("least"))
@@ -141,23 +141,33 @@ def near_duplicates(
         "print", "least", F.coalesce("root", "print").alias("root")
     )
     groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(groups, "root").select("print", "component_id")
-    return marked.join(named, "print").select(F.col("id").alias(id_col), "print", "component_id")
+    named = rooted.join(groups, "root").select("print", "component_id", "root")
+    return marked.join(named, "print").select(F.col("id").alias(id_col), "print", "component_id", "root")
 
 
 def keep_one_of_each(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """The documents without near-duplicates: the smallest id of each component stays.
+    """The documents without near-duplicates: of each component the smallest id stays.
 
-    Rows with a null id have no name to drop them by and stay; repeated rows
-    with the id that stays are reduced to one.
+    Rows with a null id have no name to drop them by and stay.  Rows that share
+    an id are told apart by their fingerprints, so a text never goes for the
+    sake of an unrelated one; repeated rows are reduced to one.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
-    ids = cut_lineage(groups.groupBy(id_col).agg(F.min("component_id").alias("first"), F.count("*").alias("n")))
-    kept = docs.join(ids.where(F.col("first") < F.col(id_col)).select(id_col), id_col, "left_anti").select(docs.columns)
-    repeated = ids.where((F.col("n") > 1) & (F.col("first") == F.col(id_col))).select(id_col)
-    if repeated.isEmpty():
+    found = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
+    row = F.struct(F.col(id_col).alias("id"), F.col("print").alias("print"))
+    marks = found.where(found[id_col].isNotNull()).select("root", row.alias("row"))
+    first = marks.groupBy("root").agg(F.min("row").alias("first"))
+    fates = marks.join(first, "root").groupBy("row").agg(F.max(F.col("row") == F.col("first")).alias("stays"), F.count("*").alias("n"))
+    fates = cut_lineage(fates.select("row.*", "stays", "n"))
+    ids = fates.groupBy("id").agg(F.min("stays").alias("stays"), F.sum("n").alias("n"))
+    gone, shared = ids.where("NOT stays OR n > 1"), ids.where("n > 1")
+    kept = docs.join(gone, docs[id_col] == gone["id"], "left_anti")
+    if shared.isEmpty():
         return kept
-    once = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns)
-    return kept.join(repeated, id_col, "left_anti").select(docs.columns).unionByName(once)
+    several = docs.join(shared, docs[id_col] == shared["id"], "left_semi")
+    name = max(docs.columns, key=len) + "_print"
+    several = several.withColumn(name, fingerprint(several[text_col], shingle_words)).dropDuplicates([id_col, name])
+    first = fates.where("stays")
+    once = several.join(first, (several[id_col] == first["id"]) & (several[name] == first["print"]), "left_semi")
+    return kept.unionByName(once.drop(name))
