@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tidemark.operators import concurrency
 from tidemark.operators import graph as G
 from tidemark.operators import jobs as J
 from tidemark.operators import restatements as R
@@ -139,3 +140,10 @@ def test_streaks_cross_midnight(spark):
     runs = [(1, 0, 20250101, 10000), (2, 1, 20250101, 20000), (3, 0, 20250101, 230000), (4, 0, 20250102, 0), (5, 2, 20250103, 0), (6, 0, 20250103, 0)]
     found = J.failure_streaks(history(spark, *runs)).first()
     assert (found.runs, found.failed_runs, found.longest_streak, found.streak_start) == (6, 4, 2, dt.datetime(2025, 1, 1, 23))
+
+
+def test_clashes_count_each_second_once(spark):
+    runs = [("j", 0, 2), ("k", 2, 1), ("k", 2, 0), ("j", 5958, 12), ("k", 10000, 0), ("l", 10005, 0)]  # the last three meet past the hour
+    columns = "server_name string, job_id string, run_date int, run_time int, run_duration int"
+    found = concurrency.job_clashes(spark.createDataFrame([("s", job, 20250101, *t) for job, *t in runs], columns)).collect()
+    assert {tuple(r) for r in found} == {("s", "j", "k", 2, 3), ("s", "j", "l", 1, 1)}

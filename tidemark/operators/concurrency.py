@@ -21,8 +21,8 @@ from tidemark.functions.packed import date_parts, duration_seconds, seconds_of_d
 DAY = 86400
 
 
-def run_intervals(runs: DataFrame) -> DataFrame:
-    """Runs as (server_name, start_s, end_s) in local epoch seconds, both ends inclusive.
+def run_intervals(runs: DataFrame, *keep: str) -> DataFrame:
+    """Runs as (server_name, start_s, end_s) in local epoch seconds, both ends inclusive, with the columns in ``keep``.
 
     ``runs`` holds packed ``run_date``, ``run_time`` and ``run_duration``.  A
     run whose date does not exist has no place in time and is left out.
@@ -30,7 +30,7 @@ def run_intervals(runs: DataFrame) -> DataFrame:
     y, m, d = date_parts("run_date")
     day = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)).cast("date")
     start = F.unix_date(day).cast("long") * DAY + seconds_of_day("run_time")
-    found = runs.select("server_name", start.alias("start_s"), (start + duration_seconds("run_duration")).alias("end_s"))
+    found = runs.select("server_name", *keep, start.alias("start_s"), (start + duration_seconds("run_duration")).alias("end_s"))
     return found.where("start_s is not null")
 
 
@@ -124,3 +124,35 @@ def concurrency_by_shift(runs: DataFrame, ranges: list[tuple[int, int, int]] = S
         "server_name", "date", F.col("shift").cast("int"), F.col("total").cast("long"), F.col("busy_seconds").cast("long"),
         (F.col("total") / F.col("busy_seconds")).alias("mean_running"), F.col("peak").cast("long"),
     )
+
+
+def job_clashes(runs: DataFrame, slot: int = 3600) -> DataFrame:
+    """Pairs of different jobs with runs active on a server in the same second.
+
+    ``runs`` holds ``job_id`` and the packed start and duration.  Runs are cut
+    into slots of ``slot`` seconds, so that only runs of the same server and
+    slot meet.  ``clash_seconds`` counts each second once, however many runs
+    of a job are active; ``run_pairs`` counts each pair of runs in the slot in
+    which the later one starts.
+    """
+    slots = F.explode(F.sequence(F.floor(F.col("start_s") / slot), F.floor(F.col("end_s") / slot)))
+    pieces = run_intervals(runs, "job_id").withColumn("slot", slots)
+    base = F.col("slot") * slot
+    pieces = pieces.withColumn("a", F.greatest("start_s", base)).withColumn("b", F.least("end_s", base + slot - 1))
+
+    key = ["server_name", "slot", "job_id"]
+    in_order = Window.partitionBy(*key).orderBy("a", "b")
+    apart = F.coalesce(F.col("a") > F.max("b").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    busy = pieces.select(*key, "a", "b", apart.cast("int").alias("apart"))
+    busy = busy.withColumn("stretch", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    busy = busy.groupBy(*key, "stretch").agg(F.min("a").alias("a"), F.max("b").alias("b"))
+
+    def meeting(rows: DataFrame, *columns: str) -> DataFrame:
+        side = lambda end: rows.select("server_name", "slot", *[F.col(c).alias(f"{c}_{end}") for c in ("job_id", "a", "b", *columns)])
+        return side("x").join(side("y"), ["server_name", "slot"]).where("job_id_x < job_id_y AND a_x <= b_y AND a_y <= b_x")
+
+    pair = ["server_name", F.col("job_id_x").alias("job_a"), F.col("job_id_y").alias("job_b")]
+    seconds = meeting(busy).groupBy(*pair).agg(F.sum(F.least("b_x", "b_y") - F.greatest("a_x", "a_y") + 1).alias("clash_seconds"))
+    later = F.greatest("start_s_x", "start_s_y")
+    pairs = meeting(pieces, "start_s").where(later >= F.col("slot") * slot).groupBy(*pair).agg(F.count(F.lit(1)).alias("run_pairs"))
+    return seconds.join(pairs, ["server_name", "job_a", "job_b"])

@@ -221,3 +221,13 @@ def missed_job_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each state that each alert was in, with the time from which and until which it held."""
     return J.alert_history(_t(spark, tables_dir, "alert_pulls"))
+
+
+def job_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which jobs run at the same time on a server, and for how many seconds."""
+    runs = J.distinct_runs(_t(spark, tables_dir, "job_history"), ["job_id", "run_date", "run_time", "run_duration"])
+    names = _t(spark, tables_dir, "agent_jobs").select("server_name", "job_id", "name")
+    clashes = K.job_clashes(runs)
+    for end in ("a", "b"):
+        clashes = clashes.join(names.withColumnsRenamed({"job_id": f"job_{end}", "name": f"name_{end}"}), ["server_name", f"job_{end}"], "left")
+    return clashes.select("server_name", "job_a", "job_b", "name_a", "name_b", "clash_seconds", "run_pairs")
