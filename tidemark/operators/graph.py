@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tidemark.sources import cut_lineage
 
 NODE_KINDS = ("U", "V")
+REPORT_SOURCE_KINDS = (*NODE_KINDS, "P", "FN", "IF")  # procedures and functions feed reports too
 WALKS_PER_LOT = 10_000
 
 
@@ -334,3 +335,59 @@ def report_impact(edges: DataFrame, uses: DataFrame) -> DataFrame:
     e = edges.select(F.col("src").alias("parent_id"), F.col("dst").alias("child_id"), "constraint_name")
     u = uses.select(F.col("object_id").alias("child_id"), "report_name", "used_for")
     return e.join(u, "child_id").select("parent_id", "child_id", "constraint_name", "report_name", "used_for")
+
+
+def closest_names(wanted: DataFrame, names: DataFrame) -> DataFrame:
+    """For each wanted (``scope``, ``name``) the closest known name of its scope.
+
+    ``names`` holds (``scope``, ``known``, ``object_id``).  Returns the wanted
+    rows with ``edits``, the fewest characters to insert, delete or replace,
+    and the ``suggested_id`` that needs them, the smallest on ties.
+
+    Names whose lengths differ by n are at least n edits apart.  So a first
+    join with names of about the same length gives a bound, and a second one
+    with all lengths within that bound the answer: no name is compared with
+    the whole catalog unless nothing resembles it.
+    """
+    known = names.groupBy("scope", "known").agg(F.min("object_id").alias("suggested_id"))
+    known = cut_lineage(known.withColumn("length", F.length("known")))
+    longest = known.agg(F.coalesce(F.max("length"), F.lit(0))).scalar()
+    wanted = wanted.select("scope", "name").distinct()
+
+    def compare(rows: DataFrame, reach: Column) -> DataFrame:
+        size = F.length("name")
+        lengths = F.sequence(F.greatest(size - reach, F.lit(0)), size + reach)
+        pairs = rows.select("scope", "name", F.explode(lengths).alias("length")).join(known, ["scope", "length"])
+        best = F.min(F.struct(F.levenshtein("name", "known").alias("edits"), "suggested_id")).alias("_best")
+        return pairs.groupBy("scope", "name").agg(best).select("scope", "name", "_best.*")
+
+    near = compare(wanted, F.lit(1)).select("scope", "name", F.col("edits").alias("_bound"))
+    bounded = cut_lineage(wanted.join(near, ["scope", "name"], "left"))
+    return compare(bounded, F.coalesce("_bound", F.greatest(F.length("name"), longest)))
+
+
+def broken_links(objects: DataFrame, uses: DataFrame) -> DataFrame:
+    """Report uses that name none of the ``objects``, each with the object most similar in name.
+
+    A use may give ``schema.name`` or the bare name; with a database it means
+    objects of that database only.  Brackets, outer blanks and case do not
+    count.  ``suggested_id`` and ``edits`` are null where the database has no
+    object at all, and where the use gives no name.
+    """
+    plain = normalized_object_name
+    database = plain(F.col("database_name"))
+    # The scope is a database, or an empty array for all of them.
+    keys = objects.select(
+        "object_id",
+        F.explode(F.array(F.array(database), F.array().cast("array<string>"))).alias("scope"),
+        F.array(plain(F.concat("schema_name", F.lit("."), "name")), plain(F.col("name"))).alias("keys"),
+    ).select("scope", F.explode("keys").alias("known"), "object_id").where("known IS NOT NULL")
+    links = uses.select("report_path", "report_name", "database_name", "object_name").distinct()
+    links = links.withColumns({
+        "scope": F.when(F.col("database_name").isNull(), F.array().cast("array<string>")).otherwise(F.array(database)),
+        "name": plain(F.col("object_name")),
+    })
+    broken = links.join(keys.select("scope", F.col("known").alias("name")), ["scope", "name"], "left_anti")
+    return broken.join(closest_names(broken.where("name IS NOT NULL"), keys), ["scope", "name"], "left").select(
+        "report_path", "report_name", "database_name", "object_name", "suggested_id", "edits"
+    )

@@ -109,6 +109,12 @@ def report_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.report_impact(edges, _uses(spark, tables_dir, nodes))
 
 
+def broken_report_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report uses of objects that the catalog lacks, with the object most similar in name, to repair reports after renames."""
+    objects = G.graph_nodes(_t(spark, tables_dir, "catalog_objects"), G.REPORT_SOURCE_KINDS)
+    return G.broken_links(objects, _t(spark, tables_dir, "report_usage"))
+
+
 def referenced_column_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Referenced column names per pair of referencing and referenced tables."""
     return CT.referenced_column_lists(_t(spark, tables_dir, "foreign_key_columns"), _t(spark, tables_dir, "catalog_columns"))
