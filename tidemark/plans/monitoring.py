@@ -169,9 +169,9 @@ def shift_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monitoring_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the job-monitoring model and return its run fact.
 
-    Writes the job, step, schedule and alert dimensions, a calendar over the
-    first to last run date (end exclusive), the time-of-day table and the
-    run fact, each replacing its earlier version.
+    Writes the job, step, schedule and alert dimensions, a calendar from the
+    first run date to the last one (included, so that every run has its day),
+    the time-of-day table and the run fact, each replacing its earlier version.
     """
     history = _t(spark, tables_dir, "job_history")
     jobs = _t(spark, tables_dir, "agent_jobs")
