@@ -58,7 +58,7 @@ class Model:
 
     def code_lengths(self, data: bytes) -> np.ndarray:
         """Bits that the text takes in each language."""
-        size = int(self.symbols.max()) + 1
+        size = self.symbols.max() + 1
         total = np.zeros(len(self.languages))
         data = _START + data.lower()
         for at in range(0, len(data) - 3, CHUNK):
@@ -107,23 +107,29 @@ def freeze(counts: pd.DataFrame, min_context: int = 20) -> Model:
     lang = np.searchsorted(languages, counts["lang"].to_numpy(str)) if languages else grams
     n = counts["n"].to_numpy(float)
 
-    two = np.zeros((len(languages), size, size, size))
-    np.add.at(two, (lang, b, c, d), n)
-    one = two.sum(axis=1)
+    one = np.zeros((len(languages), size, size))
+    np.add.at(one, (lang, c, d), n)
     none = _escape(one.sum(axis=1), np.full(size, 1 / size))
     one = _escape(one, none[:, None])
-    two = _escape(two, one[:, None]).reshape(len(languages), size * size, size)
 
-    context = (a * size + b) * size + c
-    total = np.bincount(context, n, size**3)
-    known = np.flatnonzero(total >= min_context)
-    states = np.tile(np.arange(size * size, dtype=np.int64), size)
-    states[known] = size * size + np.arange(len(known))
+    # Only contexts that were seen get predictions of their own; the others use those of their last byte.
+    pairs, place = np.unique(b * size + c, return_inverse=True)
+    two = np.zeros((len(languages), len(pairs), size))
+    np.add.at(two, (lang, place, d), n)
+    two = _escape(two, one[:, pairs % size])
+
+    contexts, place = np.unique((a * size + b) * size + c, return_inverse=True)
+    often = np.bincount(place, n, len(contexts)) >= min_context
+    known, deep = contexts[often], often[place]
     three = np.zeros((len(languages), len(known), size))
-    deep = total[context] >= min_context
-    np.add.at(three, (lang[deep], states[context[deep]] - size * size, d[deep]), n[deep])
-    three = _escape(three, two[:, known % (size * size)])
-    chances = np.concatenate([two, three], axis=1).reshape(len(languages), (size * size + len(known)) * size)
+    np.add.at(three, (lang[deep], (np.cumsum(often) - 1)[place[deep]], d[deep]), n[deep])
+    three = _escape(three, two[:, np.searchsorted(pairs, known % (size * size))])
+
+    states = np.tile(np.arange(size, dtype=np.int32), size)
+    states[pairs] = size + np.arange(len(pairs))
+    states = np.tile(states, size)
+    states[known] = size + len(pairs) + np.arange(len(known))
+    chances = np.concatenate([one, two, three], axis=1).reshape(len(languages), (size + len(pairs) + len(known)) * size)
     return Model(languages, symbols, states, np.ascontiguousarray(-np.log2(chances).T, np.float32))
 
 
