@@ -1,8 +1,10 @@
 """Hand-worked recurrence rules, planned starts and missed runs."""
 
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import schedules as S
@@ -75,6 +77,21 @@ def test_missed_starts(spark, jobs):
     assert found == {12: (2, 1, 5), 13: (2, 0, 43140), 14: (2, 1, 18000)}
 
 
+def test_starts_of_several_rules_count_once_and_are_not_listed(spark, jobs):
+    every_second = dict(freq_subday_type=2, freq_subday_interval=1, active_start_time=0)
+    rules = [every_second, dict(schedule_id=2, freq_subday_type=4, freq_subday_interval=7), dict(schedule_id=3, freq_interval=2, active_start_time=5)]
+    several = reduce(DataFrame.unionByName, [schedule(spark, **rule) for rule in rules])
+    at = lambda *t: dt.datetime(2025, 1, *t)
+    runs = spark.createDataFrame([("s", "j", t) for t in (at(13, 0, 0, 4), at(14, 12))], "server_name string, job_id string, time timestamp_ntz")
+    found = {r.date.day: (r.planned, r.missed, r.max_delay_seconds) for r in S.missed_starts(several, jobs, runs).collect()}
+    assert found == {13: (86400, 86399, 0), 14: (86400, 86399, 0)}
+    # a quarter of a century of starts in every second
+    far = spark.createDataFrame([("s", "j", dt.datetime(2000, 1, 1)), ("s", "j", at(14, 12))], "server_name string, job_id string, time timestamp_ntz")
+    total = S.missed_starts(schedule(spark, **every_second), jobs, far).agg(F.sum("planned"), F.sum("missed")).first()
+    days = (dt.date(2025, 1, 15) - dt.date(2000, 1, 1)).days
+    assert tuple(total) == (days * 86400, days * 86400 - 2)
+
+
 def test_days_count_backwards_too(spark, jobs):
     days = spark.sql("SELECT explode(sequence(DATE'2024-12-01', DATE'2025-01-14')) AS day")
     rows = S.active_schedules(schedule(spark, freq_type=8, freq_interval=8, freq_recurrence_factor=3), jobs).crossJoin(days)

@@ -7,12 +7,13 @@ the day, so plans list the days they need and filter them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import dates as D
 from tidemark.functions.packed import packed_date, packed_timestamp, seconds_of_day
 from tidemark.operators.ordering import latest_so_far
+from tidemark.sources import cut_lineage
 
 ONCE, DAILY, WEEKLY, MONTHLY, MONTHLY_RELATIVE = 1, 4, 8, 16, 32
 SUBDAY_SECONDS = {2: 1, 4: 60, 8: 3600}
@@ -83,29 +84,56 @@ def planned_load(job_schedules: DataFrame, jobs: DataFrame, days: int = 31) -> D
     )
 
 
+def _rules_of_day(planned: DataFrame) -> DataFrame:
+    """Per job and ``date``: its ``rules``, each with first and last start and step in seconds, and ``planned``, their distinct starts.
+
+    A day has up to 86,400 starts, so they are counted and not listed.  Only
+    where several rules meet, and may share starts, are these compared, once
+    for each combination of rules and not on every day.
+    """
+    first, last, step = times_of_day()
+    last = last - (last - first) % step
+    rule = F.struct(first.alias("first"), last.alias("last"), F.when(last > first, step).otherwise(DAY).alias("step"))
+    days = planned.groupBy("server_name", "job_id", "date").agg(F.sort_array(F.collect_set(rule)).alias("rules"))
+    every = F.flatten(F.transform("rules", lambda r: F.sequence(r["first"], r["last"], r["step"])))
+    only = F.col("rules")[0]
+    alone = F.floor((only["last"] - only["first"]) / only["step"]) + 1
+    counts = days.select("rules").distinct().withColumn("planned", F.when(F.size("rules") == 1, alone).otherwise(F.size(F.array_distinct(every))))
+    return days.join(counts, "rules")
+
+
 def missed_starts(job_schedules: DataFrame, jobs: DataFrame, runs: DataFrame) -> DataFrame:
     """Planned starts per job and day, how many of them had no run, and the longest delay of a run in seconds.
 
     ``runs`` holds (``server_name``, ``job_id``, ``time``).  A run belongs to
     the latest start planned before it, and a start's run is the first that
     belongs to it.  Days run back from each schedule's next run over the dates
-    on which its server has runs.
+    on which its server has runs.  The start of a run is worked out from the
+    rules of its day, so the work grows with runs and days, not with starts.
     """
-    runs = runs.where("time IS NOT NULL").select("server_name", "job_id", F.to_date("time").alias("date"), "time", F.lit(1).alias("is_run"))
+    by = ["server_name", "job_id"]
+    runs = runs.where("time IS NOT NULL").select(*by, F.to_date("time").alias("date"), "time", F.lit(1).alias("is_run"))
     known = runs.groupBy("server_name").agg(F.min("date").alias("_from"), F.max("date").alias("_to"))
     until = F.least("_to", F.date_sub("next_date", 1))
     rows = active_schedules(job_schedules, jobs).join(known, "server_name").where(F.col("_from") <= until)
-    days = rows.withColumn("date", F.explode(F.sequence("_from", until))).where(runs_on(F.col("date")))
-    seconds = days.select("server_name", "job_id", "date", F.explode(F.sequence(*times_of_day())).alias("second")).distinct()
-    time = F.timestamp_add("SECOND", F.col("second"), F.col("date").cast("timestamp_ntz"))
-    starts = seconds.select("server_name", "job_id", "date", time.alias("time"), F.lit(0).alias("is_run"))
-    by = ["server_name", "job_id"]
+    planned = rows.withColumn("date", F.explode(F.sequence("_from", until))).where(runs_on(F.col("date")))
+    days = cut_lineage(_rules_of_day(planned))  # three branches read it
+
+    midnight = F.col("date").cast("timestamp_ntz")
+    last_start = F.timestamp_add("SECOND", F.array_max(F.transform("rules", lambda r: r["last"])), midnight)
+    before = F.lag(last_start).over(Window.partitionBy(*by).orderBy("date"))
+    plans = days.select(*by, "date", midnight.alias("time"), F.lit(0).alias("is_run"), F.struct(midnight.alias("midnight"), "rules", before.alias("before")).alias("plan"))
     matched = latest_so_far(
-        starts.unionByName(runs), by, "date", ["time", "is_run"], {"start": F.when(F.col("is_run") == 0, F.col("time"))}
+        plans.unionByName(runs, allowMissingColumns=True), by, "date", ["time", "is_run"], {"plan": F.col("plan")}
+    ).where("is_run = 1 AND plan IS NOT NULL")
+    second = F.timestamp_diff("SECOND", F.col("plan.midnight"), F.col("time"))
+    begun = F.filter("plan.rules", lambda r: r["first"] <= second)
+    latest = F.array_max(F.transform(begun, lambda r: F.least(second, r["last"]) - (F.least(second, r["last"]) - r["first"]) % r["step"]))
+    start = F.coalesce(F.timestamp_add("SECOND", latest, F.col("plan.midnight")), F.col("plan.before"))
+    each = matched.select(*by, "time", start.alias("start")).where("start IS NOT NULL").groupBy(*by, "start").agg(F.min("time").alias("run"))
+    met = each.groupBy(*by, F.to_date("start").alias("date")).agg(
+        F.count(F.lit(1)).alias("met"), F.max(F.timestamp_diff("SECOND", F.col("start"), F.col("run"))).alias("max_delay_seconds")
     )
-    each = matched.where("start IS NOT NULL").groupBy(*by, "start").agg(F.min(F.when(F.col("is_run") == 1, F.col("time"))).alias("run"))
-    return each.groupBy(*by, F.to_date("start").alias("date")).agg(
-        F.count(F.lit(1)).alias("planned"),
-        F.count_if(F.col("run").isNull()).alias("missed"),
-        F.max(F.timestamp_diff("SECOND", F.col("start"), F.col("run"))).alias("max_delay_seconds"),
+    return days.join(met, [*by, "date"], "left").select(
+        *by, "date", F.col("planned").cast("long"), (F.col("planned") - F.coalesce("met", F.lit(0))).cast("long").alias("missed"), "max_delay_seconds"
     )
