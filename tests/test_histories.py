@@ -104,10 +104,25 @@ def tables(spark, ids):
 def test_load_order_with_nested_and_touching_circles(spark):
     # 2-3-4 hold a smaller circle 3-4; 4-5-6 touches them in 4; 8 depends on the circle, the circle on 1; 7 refers to itself
     edges = [(1, 2), (2, 3), (3, 4), (4, 2), (4, 3), (4, 5), (5, 6), (6, 4), (6, 8), (1, 8), (7, 7), (8, 10), (9, 10), (10, 11), (11, 9)]
-    found = G.load_order(tables(spark, range(1, 13)), spark.createDataFrame(edges, "src long, dst long")).collect()
+    edges = spark.createDataFrame(edges, "src long, dst long")
     circle, late = (2, 5, 1), (9, 3, 3)
     want = {1: (1, 1, 0), **dict.fromkeys(range(2, 7), circle), 7: (7, 1, 0), 8: (8, 1, 2), **dict.fromkeys(range(9, 12), late), 12: (12, 1, 0)}
-    assert {r.object_id: (r.group_id, r.group_size, r.level) for r in found} == want
+    for piece_edges in (G.PIECE_EDGES, 0):
+        found = G.load_order(tables(spark, range(1, 13)), edges, piece_edges).collect()
+        assert {r.object_id: (r.group_id, r.group_size, r.level) for r in found} == want
+
+
+def test_load_order_takes_no_more_steps_for_long_chains(spark):
+    chain = [(i, i + 1) for i in range(1, 3000)] + [(3000, 2999)]
+    nodes, edges = tables(spark, range(1, 3001)), spark.createDataFrame(chain, "src long, dst long")
+    jobs = lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup("load order"))
+    spark.sparkContext.setJobGroup("load order", "")
+    try:
+        found = {r.object_id: (r.group_id, r.group_size, r.level) for r in G.load_order(nodes, edges).collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == {i: (i, 1, i - 1) for i in range(1, 2999)} | {2999: (2999, 2, 2998), 3000: (2999, 2, 2998)}
+    assert jobs() < 200
 
 
 def test_join_paths_take_the_smallest_of_equal_ways(spark):

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.graph import components
 from tidemark.sources import cut_lineage
 
 SEED = 42
@@ -94,38 +95,6 @@ def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     return close.select("a", "b").union(meeting).distinct()
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """Each linked ``node`` with ``root``, the smallest node it can reach.
-
-    Alternates two steps until nothing changes: every node hands its larger
-    neighbours, then its smaller ones, to the smallest node it knows.  The
-    graph turns into stars in a number of rounds that grows with the
-    logarithm of its size, and never holds more links than at the start.
-    """
-
-    def hand_over(links: DataFrame, larger: bool) -> DataFrame:
-        both = links.union(links.select("b", "a")) if larger else links
-        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        handed = both.join(least, "a")
-        if larger:
-            handed = handed.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        else:
-            handed = handed.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
-                least.select("a", F.col("least").alias("b"))
-            )
-        return handed.where("a > b").distinct()
-
-    def state(links: DataFrame) -> tuple:
-        return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b"))).first())
-
-    stars = cut_lineage(edges)
-    before, now = None, state(stars)
-    while now != before:
-        stars = cut_lineage(hand_over(hand_over(stars, larger=True), larger=False))
-        before, now = now, state(stars)
-    return stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
-
-
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:

@@ -12,9 +12,10 @@ however deep the walk goes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from tidemark.sources import cut_lineage
 NODE_KINDS = ("U", "V")
 REPORT_SOURCE_KINDS = (*NODE_KINDS, "P", "FN", "IF")  # procedures and functions feed reports too
 WALKS_PER_LOT = 10_000
+PIECE_EDGES = 100_000  # edges that one task orders by itself
 
 
 class WalkTooLong(RuntimeError):
@@ -218,20 +220,120 @@ def levels(edges: DataFrame) -> DataFrame:
     return every.groupBy("object_id").agg(F.max("level").alias("level"))
 
 
-def load_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
+    """Each linked ``node`` with ``root``, the smallest node it can reach.
+
+    Alternates two steps until nothing changes: every node hands its larger
+    neighbours, then its smaller ones, to the smallest node it knows.  The
+    graph turns into stars in a number of rounds that grows with the
+    logarithm of its size, and never holds more links than at the start.
+    """
+
+    def hand_over(links: DataFrame, larger: bool) -> DataFrame:
+        both = links.union(links.select("b", "a")) if larger else links
+        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+        handed = both.join(least, "a")
+        if larger:
+            handed = handed.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        else:
+            handed = handed.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
+                least.select("a", F.col("least").alias("b"))
+            )
+        return handed.where("a > b").distinct()
+
+    def state(links: DataFrame) -> tuple:
+        return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b"))).first())
+
+    stars = cut_lineage(edges)
+    before, now = None, state(stars)
+    while now != before:
+        stars = cut_lineage(hand_over(hand_over(stars, larger=True), larger=False))
+        before, now = now, state(stars)
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def _order_of_piece(src: Sequence[int], dst: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """(node, group, level) of the nodes of a few edges, by Tarjan's algorithm, which ends every group after those it depends on."""
+    needs: dict[int, list[int]] = {node: [] for node in {*src, *dst}}
+    for a, b in zip(src, dst):
+        needs[b].append(a)
+    found: dict[int, int] = {}
+    lowest: dict[int, int] = {}
+    level: dict[int, int] = {}
+    open_: list[int] = []
+    for start in needs:
+        path = [] if start in found else [(start, iter(needs[start]))]
+        while path:
+            node, rest = path[-1]
+            if node not in found:
+                found[node] = lowest[node] = len(found)
+                open_.append(node)
+            for other in rest:
+                if other not in found:
+                    path.append((other, iter(needs[other])))
+                    break
+                if other not in level:
+                    lowest[node] = min(lowest[node], found[other])
+            else:
+                path.pop()
+                if path:
+                    lowest[path[-1][0]] = min(lowest[path[-1][0]], lowest[node])
+                if lowest[node] == found[node]:
+                    group: set[int] = set()
+                    while node not in group:
+                        group.add(open_.pop())
+                    height = max((level[other] + 1 for member in group for other in needs[member] if other not in group), default=0)
+                    for member in group:
+                        level[member] = height
+                        yield member, min(group), height
+
+
+def _order_of_pieces(edges: DataFrame) -> DataFrame:
+    """(``object_id``, ``group_id``, ``level``) where every ``piece`` of the graph is small enough for one task."""
+
+    def order(piece: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(_order_of_piece(piece["src"].tolist(), piece["dst"].tolist()), columns=["object_id", "group_id", "level"])
+
+    return edges.groupBy("piece").applyInPandas(order, "object_id long, group_id long, level int")
+
+
+def _order_by_rounds(edges: DataFrame) -> DataFrame:
+    """The same for a graph of any size, in as many rounds of joins as its paths are long."""
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("object_id")).distinct()
+    members = ends.join(connected_groups(edges), "object_id", "left")
+    members = cut_lineage(members.select("object_id", F.coalesce("group_id", "object_id").alias("group_id")))
+    group_of = lambda end: members.select(F.col("object_id").alias(end), F.col("group_id").alias(f"{end}_group"))
+    between = edges.join(group_of("src"), "src").join(group_of("dst"), "dst").where("src_group <> dst_group")
+    above = levels(between.select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst")))
+    found = members.join(above.withColumnRenamed("object_id", "group_id"), "group_id", "left")
+    return found.select("object_id", "group_id", F.coalesce("level", F.lit(0)).cast("int").alias("level"))
+
+
+def load_order(nodes: DataFrame, edges: DataFrame, piece_edges: int = PIECE_EDGES) -> DataFrame:
     """Groups of tables that depend on each other in a circle, and the level on which each group can be loaded.
 
     Level 0 depends on no other group; every other group stands one level
     above the highest group that it depends on.
+
+    Catalogs of many databases fall into pieces that no foreign key connects.
+    Each piece of up to ``piece_edges`` edges is ordered in one step, all of
+    them side by side; larger ones are ordered by rounds of joins.
     """
-    groups = connected_groups(edges)
-    members = cut_lineage(nodes.join(groups, "object_id", "left").withColumn("group_id", F.coalesce("group_id", "object_id")))
-    group_of = lambda end: members.select(F.col("object_id").alias(end), F.col("group_id").alias(f"{end}_group"))
-    between = edges.select("src", "dst").distinct().join(group_of("src"), "src").join(group_of("dst"), "dst")
-    between = between.where("src_group <> dst_group").select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"))
-    of_group = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    of_group = of_group.join(levels(between).withColumnRenamed("object_id", "group_id"), "group_id", "left")
-    return members.join(of_group, "group_id").withColumn("level", F.coalesce("level", F.lit(0)).cast("int"))
+    e = cut_lineage(edges.where("src <> dst").select("src", "dst").distinct())
+    links = e.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct()
+    pieces = components(links).withColumnsRenamed({"node": "src", "root": "piece"})
+    e = e.join(pieces, "src", "left").withColumn("piece", F.coalesce("piece", "src"))
+    large = e.groupBy("piece").count().where(F.col("count") > piece_edges)
+    e = cut_lineage(e.join(large, "piece", "left").select("src", "dst", "piece", F.col("count").isNotNull().alias("is_large")))
+    order = _order_of_pieces(e.where("NOT is_large"))
+    rest = e.where("is_large").select("src", "dst")
+    if not rest.isEmpty():
+        order = order.unionByName(_order_by_rounds(rest))
+    members = nodes.join(cut_lineage(order), "object_id", "left").withColumns(
+        {"group_id": F.coalesce("group_id", "object_id"), "level": F.coalesce("level", F.lit(0))}
+    )
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return members.join(sizes, "group_id")
 
 
 def join_paths(links: DataFrame, start: Column) -> DataFrame:
