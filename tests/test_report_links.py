@@ -1,5 +1,7 @@
 """Broken report links: hand-worked cases, and every pair compared on whole extracts."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -62,6 +64,16 @@ def test_suggestions(spark):
     assert len(found) == 9
 
 
+def test_compared_names_are_not_held(spark):
+    names = spark.createDataFrame([("s", "customer", 2), ("s", "customs", 1)], "scope string, known string, object_id long")
+    found = G.closest_names(spark.createDataFrame([("s", "custome")], "scope string, name string"), names)
+    assert [tuple(r) for r in found.collect()] == [("s", "custome", 1, 1)]
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        found.explain()
+    steps = plan.getvalue().split("levenshtein")[0].splitlines()  # from the result back to the comparison
+    assert "HashAggregate" in next(step for step in reversed(steps) if "Aggregate" in step or "Sort [" in step)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_against_every_pair(spark, data_root, folder):
     tables = os.path.join(data_root, folder)

@@ -24,6 +24,7 @@ from tidemark.sources import cut_lineage
 NODE_KINDS = ("U", "V")
 REPORT_SOURCE_KINDS = (*NODE_KINDS, "P", "FN", "IF")  # procedures and functions feed reports too
 WALKS_PER_LOT = 10_000
+NAME_PARTS = 16
 PIECE_EDGES = 100_000  # edges that one task orders by itself
 
 
@@ -452,20 +453,29 @@ def closest_names(wanted: DataFrame, names: DataFrame) -> DataFrame:
     the whole catalog unless nothing resembles it.
     """
     known = names.groupBy("scope", "known").agg(F.min("object_id").alias("suggested_id"))
-    known = cut_lineage(known.withColumn("length", F.length("known")))
+    part = F.pmod(F.hash("known"), F.lit(NAME_PARTS))  # many names share a length, so several tasks take them
+    known = cut_lineage(known.withColumns({"length": F.length("known"), "part": part}))
     longest = known.agg(F.coalesce(F.max("length"), F.lit(0))).scalar()
     wanted = wanted.select("scope", "name").distinct()
 
-    def compare(rows: DataFrame, reach: Column) -> DataFrame:
+    def compare(rows: DataFrame, reach: Column, most: Column) -> DataFrame:
         size = F.length("name")
         lengths = F.sequence(F.greatest(size - reach, F.lit(0)), size + reach)
-        pairs = rows.select("scope", "name", F.explode(lengths).alias("length")).join(known, ["scope", "length"])
-        best = F.min(F.struct(F.levenshtein("name", "known").alias("edits"), "suggested_id")).alias("_best")
-        return pairs.groupBy("scope", "name").agg(best).select("scope", "name", "_best.*")
-
-    near = compare(wanted, F.lit(1)).select("scope", "name", F.col("edits").alias("_bound"))
+        dealt = rows.select("scope", "name", most.alias("most"), F.explode(lengths).alias("length"))
+        dealt = dealt.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(NAME_PARTS - 1))))
+        pairs = dealt.join(known, ["scope", "length", "part"])
+        edits = F.call_function("levenshtein", F.col("name"), F.col("known"), F.col("most"))  # -1 beyond the most
+        # Plain minimums need no sorting, so the pairs are never held.
+        each = pairs.select("scope", "name", edits.alias("edits"), "suggested_id").where("edits >= 0")
+        each = each.groupBy("scope", "name", "edits").agg(F.min("suggested_id").alias("suggested_id"))
+        best = F.min(F.struct("edits", "suggested_id")).alias("_best")
+        return each.groupBy("scope", "name").agg(best).select("scope", "name", "_best.*")
+
+    any_number = F.greatest(F.length("name"), longest)
+    near = compare(wanted, F.lit(1), any_number).select("scope", "name", F.col("edits").alias("_bound"))
     bounded = cut_lineage(wanted.join(near, ["scope", "name"], "left"))
-    return compare(bounded, F.coalesce("_bound", F.greatest(F.length("name"), longest)))
+    bound = F.coalesce("_bound", any_number)
+    return compare(bounded, bound, bound)
 
 
 def broken_links(objects: DataFrame, uses: DataFrame) -> DataFrame:
