@@ -1,5 +1,6 @@
 """Invariants that hold whatever the data: totals reconcile and results do not depend on partitioning."""
 
+import pytest
 from compare import rows, tables_dir
 from pyspark.sql import functions as F
 
@@ -31,6 +32,18 @@ def test_concurrency_sums_to_run_seconds(spark):
     assert busy == runs
 
 
+@pytest.mark.parametrize("report, step", [("step_concurrency", 1)])
+def test_busy_seconds_take_less_than_a_byte_each(spark, tmp_path, report, step):
+    runs = spark.range(60).selectExpr(
+        "concat('s', id) AS server_name", "id AS instance_id", f"{step} AS step_id",
+        "20250701 AS run_date", "int(id) AS run_time", "60000 AS run_duration",
+    )
+    runs.write.parquet(str(tmp_path / "job_history.parquet"))
+    getattr(monitoring, report)(spark, str(tmp_path)).write.parquet(str(tmp_path / "busy"))
+    assert spark.read.parquet(str(tmp_path / "busy")).count() == 60 * (6 * 3600 + 1)
+    assert sum(f.stat().st_size for f in (tmp_path / "busy").glob("*.parquet")) < 60 * 6 * 3600
+
+
 def test_results_do_not_depend_on_shuffle_partitions(spark):
     folder = tables_dir("sf0.01")
     before = spark.conf.get("spark.sql.shuffle.partitions")

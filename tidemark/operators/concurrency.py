@@ -70,11 +70,23 @@ def level_intervals(segments: DataFrame) -> DataFrame:
     )
 
 
-def concurrency(runs: DataFrame) -> DataFrame:
-    """Active runs in each busy second of each day per server; idle seconds are absent."""
+def concurrency(runs: DataFrame, slot: int = 300) -> DataFrame:
+    """Active runs in each busy second of each day per server; idle seconds are absent.
+
+    Each partition is ordered by ``slot`` seconds of the day, then by server and
+    date.  The same few seconds then follow each other for many servers and
+    days, which a columnar file stores in a fraction of the space.  Only the
+    intervals are sorted, before they become seconds.
+    """
     lv = level_intervals(day_segments(run_intervals(runs)))
+    slots = F.explode(F.sequence(F.floor(F.col("a") / slot), F.floor(F.col("b") / slot))).alias("slot")
+    base = F.col("slot") * slot
+    pieces = lv.select("*", slots).select(
+        "server_name", "date", "running", "slot",
+        F.greatest("a", base).cast("int").alias("a"), F.least("b", base + slot - 1).cast("int").alias("b"),
+    ).sortWithinPartitions("slot", "server_name", "date", "a")
     s = F.explode(F.sequence("a", "b")).alias("second_of_day")
-    out = lv.select("server_name", "date", "running", s)
+    out = pieces.select("server_name", "date", "running", s)
     sec = F.col("second_of_day")
     key = F.floor(sec / 3600) * 10000 + (F.floor(sec / 60) % 60) * 100 + sec % 60
     return out.select("server_name", "date", "second_of_day", key.cast("int").alias("time_key"), "running")
