@@ -32,7 +32,7 @@ def test_concurrency_sums_to_run_seconds(spark):
     assert busy == runs
 
 
-@pytest.mark.parametrize("report, step", [("step_concurrency", 1)])
+@pytest.mark.parametrize("report, step", [("step_concurrency", 1), ("run_concurrency", 0)])
 def test_busy_seconds_take_less_than_a_byte_each(spark, tmp_path, report, step):
     runs = spark.range(60).selectExpr(
         "concat('s', id) AS server_name", "id AS instance_id", f"{step} AS step_id",
